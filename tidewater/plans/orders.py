@@ -358,3 +358,47 @@ def high_value_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     from tidewater.operators.aggregates import high_value_customers
     _, _, target = _tables(spark, folder)
     return high_value_customers(target, MIN_TOTAL)
+
+
+LOADED_SCHEMA = ("feed_file string, landed_at timestamp_ntz, order_id string, customer_id string, "
+                 "purchase_date date, amount bigint")
+
+
+def file_parse_faults(raw: DataFrame) -> DataFrame:
+    """Per landed file: rows, unparseable dates and amounts, and a reason
+    when the file must be set aside."""
+    parsed = parse_feed(raw)
+    checks = parsed.groupBy("feed_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("bad_date").alias("bad_date_rows"),
+        F.count_if("bad_amount").alias("bad_amount_rows"))
+    reason = F.concat_ws("; ",
+                         F.when(F.col("bad_date_rows") > 0, F.format_string("%d bad dates", "bad_date_rows")),
+                         F.when(F.col("bad_amount_rows") > 0,
+                                F.format_string("%d bad amounts", "bad_amount_rows")))
+    return checks.withColumn("reason", F.when((F.col("bad_date_rows") + F.col("bad_amount_rows")) > 0, reason))
+
+
+def load_order_feed(spark: SparkSession, raw: DataFrame, folder: str,
+                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> dict:
+    """Load landed files into one typed orders table, setting aside whole
+    files with any unparseable date or amount.
+
+    Writes ``file_faults`` (every file), ``set_aside`` (rejected files with
+    their reason) and ``orders_loaded`` (typed rows of every good file)
+    under ``folder``; returns them by name.
+    """
+    faults = write_table(file_parse_faults(raw), f"{folder}/file_faults")
+    set_aside = write_table(faults.where(F.col("reason").isNotNull())
+                            .select("feed_file", "landed_at", "reason"), f"{folder}/set_aside")
+    good = faults.where(F.col("reason").isNull()).select("feed_file")
+    if fits_broadcast(good, max_broadcast_rows):
+        good = F.broadcast(good)
+    typed = parse_feed(raw).join(good, "feed_file", "left_semi").select(
+        "feed_file", "landed_at", "order_id", "customer_id", "purchase_date", "amount")
+    loaded = write_table(typed, f"{folder}/orders_loaded")
+    n = set_aside.count()
+    if n:
+        log.warning("order feed load: %d files set aside; see %s/set_aside", n, folder)
+    return {"file_faults": faults, "set_aside": set_aside, "orders_loaded": loaded}
