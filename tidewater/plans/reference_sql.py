@@ -18,7 +18,11 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The complete statement ``name`` with its fragments spliced in."""
-    text = _read(name)
+    return splice(_read(name))
+
+
+def splice(text: str) -> str:
+    """Replace every ``{fragment}`` token in ``text`` with that fragment."""
     for frag in _FRAGMENTS:
         token = "{" + frag + "}"
         if token in text:
