@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from tidewater.operators.enrich import enrich_orders
 from tidewater.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_broadcast, join_dimension
 from tidewater.operators.merge import merge_changes
 from tidewater.operators.relational import filter_min_amount
-from tidewater.session import workspace
+from tidewater.session import materialize_table, workspace
 from tidewater.sinks.tables import append_columns, drop_temporary, materialize, replace_table, write_table
 
 log = logging.getLogger(__name__)
@@ -95,6 +96,36 @@ def orders_customer_join(raw: DataFrame, customers: DataFrame, min_amount=MIN_AM
                                  max_broadcast_rows, keep=())
 
 
+def _file_stats(parsed: DataFrame) -> DataFrame:
+    return parsed.groupBy("feed_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("bad_date").alias("bad_date_rows"),
+        F.count_if("bad_amount").alias("bad_amount_rows"))
+
+
+def _merge_candidates(parsed: DataFrame, customers: DataFrame, min_amount,
+                      max_broadcast_rows: int, broadcast: bool | None = None) -> DataFrame:
+    """Rows of every file that would reach the merge if the file is accepted."""
+    joined = join_dimension(filter_min_amount(parsed, min_amount)
+                            .select("order_id", "customer_id", "purchase_date", "amount", "feed_file"),
+                            customers_for_join(customers), ["customer_id"], "inner",
+                            max_broadcast_rows, broadcast)
+    return joined.select("customer_id", "customer_name", "order_id", "purchase_date",
+                         F.col("amount").cast(AMOUNT_TYPE).alias("amount"), "type", "feed_file")
+
+
+def _checks(stats: DataFrame, candidates: DataFrame) -> DataFrame:
+    repeated = (candidates.where(F.col("order_id").isNotNull())
+                .groupBy("feed_file", "order_id").count().where(F.col("count") > 1)
+                .groupBy("feed_file").agg(F.count(F.lit(1)).alias("repeated_order_ids")))
+    return (stats.join(repeated, "feed_file", "left")
+            .select("feed_file", "landed_at", "rows", "bad_date_rows", "bad_amount_rows",
+                    F.coalesce("repeated_order_ids", F.lit(0)).alias("repeated_order_ids"))
+            .withColumn("accepted", (F.col("bad_date_rows") == 0) & (F.col("bad_amount_rows") == 0)
+                        & (F.col("repeated_order_ids") == 0)))
+
+
 def validate_files(raw: DataFrame, customers: DataFrame, min_amount=MIN_AMOUNT,
                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per landed file: its landing time (the earliest, should a file
@@ -106,20 +137,8 @@ def validate_files(raw: DataFrame, customers: DataFrame, min_amount=MIN_AMOUNT,
     file is counted in parallel by all tasks that read it.
     """
     parsed = parse_feed(raw)
-    per_file = parsed.groupBy("feed_file").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("bad_date").alias("bad_date_rows"),
-        F.count_if("bad_amount").alias("bad_amount_rows"))
-    source = join_orders_customers(filter_min_amount(parsed, min_amount), customers, max_broadcast_rows)
-    repeated = (source.where(F.col("order_id").isNotNull())
-                .groupBy("feed_file", "order_id").count().where(F.col("count") > 1)
-                .groupBy("feed_file").agg(F.count(F.lit(1)).alias("repeated_order_ids")))
-    return (per_file.join(repeated, "feed_file", "left")
-            .select("feed_file", "landed_at", "rows", "bad_date_rows", "bad_amount_rows",
-                    F.coalesce("repeated_order_ids", F.lit(0)).alias("repeated_order_ids"))
-            .withColumn("accepted", (F.col("bad_date_rows") == 0) & (F.col("bad_amount_rows") == 0)
-                        & (F.col("repeated_order_ids") == 0)))
+    return _checks(_file_stats(parsed),
+                   _merge_candidates(parsed, customers, min_amount, max_broadcast_rows))
 
 
 def rejection_reasons(validation: DataFrame) -> DataFrame:
@@ -133,19 +152,20 @@ def rejection_reasons(validation: DataFrame) -> DataFrame:
             .select("feed_file", "landed_at", reason.alias("reason")))
 
 
+def _accepted(candidates: DataFrame, checks: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    accepted = checks.where("accepted").select("feed_file", F.col("landed_at").alias("file_landed_at"))
+    if fits_broadcast(accepted, max_broadcast_rows):
+        accepted = F.broadcast(accepted)
+    return candidates.join(accepted, "feed_file", "inner")
+
+
 def accepted_changes(raw: DataFrame, customers: DataFrame, validation: DataFrame,
                      min_amount=MIN_AMOUNT,
                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """The merge source of every accepted file: six merge columns plus the
     file's name and landing time, which order the merges."""
-    accepted = validation.where("accepted").select(
-        "feed_file", F.col("landed_at").alias("file_landed_at"))
-    parsed = filter_min_amount(parse_feed(raw), min_amount)
-    if fits_broadcast(accepted, max_broadcast_rows):
-        accepted = F.broadcast(accepted)
-    rows = parsed.join(accepted, "feed_file", "inner")
-    return join_orders_customers(rows, customers, max_broadcast_rows,
-                                 keep=("feed_file", "file_landed_at"))
+    candidates = _merge_candidates(parse_feed(raw), customers, min_amount, max_broadcast_rows)
+    return _accepted(candidates, validation, max_broadcast_rows)
 
 
 def replay_merges(raw: DataFrame, customers: DataFrame, target: DataFrame, mode: str = "update",
@@ -158,10 +178,20 @@ def replay_merges(raw: DataFrame, customers: DataFrame, target: DataFrame, mode:
     ``customer_name`` (``update``) or is left alone (``ignore``); other rows
     are inserted with all six columns, or with the updated columns only when
     ``narrow_insert`` is set.
+
+    The joined candidate rows of every file (the merge source before file
+    acceptance) are stored once; the feed is parsed once and kept for the
+    per-file counts, so it is read a single time.
     """
-    if validation is None:
-        validation = validate_files(raw, customers, min_amount, max_broadcast_rows)
-    changes = accepted_changes(raw, customers, validation, min_amount, max_broadcast_rows)
+    parsed = parse_feed(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        candidates = materialize_table(_merge_candidates(parsed, customers, min_amount, max_broadcast_rows),
+                                       "merge-candidates")
+        if validation is None:
+            validation = materialize_table(_checks(_file_stats(parsed), candidates), "file-checks")
+    finally:
+        parsed.unpersist()
+    changes = _accepted(candidates, validation, max_broadcast_rows)
     return merge_changes(target.select(*TARGET_COLUMNS), changes, "order_id", FILE_ORDER,
                          UPDATE_COLUMNS, mode, UPDATE_COLUMNS if narrow_insert else None)
 
@@ -192,25 +222,28 @@ def run_orders_job(spark: SparkSession, raw: DataFrame, customers: DataFrame, ta
     """Replay every landed file through load, filter, join and merge, then
     rebuild the essential report.
 
-    Writes, under ``folder``: ``file_checks`` (validation of every file),
-    ``rejected_files``, ``reporting_table`` (the merged target), ``enriched``
-    and ``reporting_table_essential``.  Rejected files are logged and listed,
+    Writes, under ``folder``: ``merge_candidates`` (the filtered orders of
+    every file joined to customers), ``file_checks`` (validation of every
+    file), ``rejected_files``, ``reporting_table`` (the merged target),
+    ``enriched`` and ``reporting_table_essential``.  Rejected files are logged and listed,
     never merged.  Returns the stored tables by name.
     """
     folder = folder or workspace(spark, "orders")
-    checks = write_table(validate_files(raw, customers, min_amount, max_broadcast_rows),
-                         f"{folder}/file_checks")
+    parsed = parse_feed(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = write_table(_merge_candidates(parsed, customers, min_amount, max_broadcast_rows),
+                             f"{folder}/merge_candidates")
+    checks = write_table(_checks(_file_stats(parsed), candidates), f"{folder}/file_checks")
+    parsed.unpersist()
     rejected = write_table(rejection_reasons(checks), f"{folder}/rejected_files")
     n_rejected = rejected.count()
     if n_rejected:
         log.warning("orders job: %d landed files rejected; see %s/rejected_files", n_rejected, folder)
-    materialize(raw, "orders_feed_landed")
-    merged = write_table(replay_merges(spark.table("orders_feed_landed"), customers, target,
-                                       min_amount=min_amount, validation=checks,
-                                       max_broadcast_rows=max_broadcast_rows),
+    materialize(_accepted(candidates, checks, max_broadcast_rows), "joined_orders")
+    merged = write_table(merge_changes(target.select(*TARGET_COLUMNS), spark.table("joined_orders"),
+                                       "order_id", FILE_ORDER, UPDATE_COLUMNS),
                          f"{folder}/reporting_table")
     report = rebuild_report(spark, merged, folder, min_total, max_broadcast_rows)
-    drop_temporary(spark, ["orders_feed_landed"])
+    drop_temporary(spark, ["joined_orders"])
     return {"file_checks": checks, "rejected_files": rejected, "reporting_table": merged,
             "reporting_table_essential": report}
 
@@ -260,8 +293,8 @@ def latest_accepted_file(raw: DataFrame, customers: DataFrame, min_amount=MIN_AM
 # ``customer_master`` (customers) and ``report_snapshot`` (the report table).
 
 def _tables(spark: SparkSession, folder: str):
-    from tidewater.sources.tables import read_table
-    return (read_table(spark, folder, "order_feed"), read_table(spark, folder, "customer_master"),
+    from tidewater.sources.tables import read_table, spread
+    return (spread(read_table(spark, folder, "order_feed")), read_table(spark, folder, "customer_master"),
             read_table(spark, folder, "report_snapshot"))
 
 

@@ -23,7 +23,7 @@ from tidewater.functions.records import (USER_COLUMNS, USERS_SCHEMA, accepted_us
 from tidewater.session import workspace
 from tidewater.sinks.csv import read_csv, write_csv
 from tidewater.sinks.tables import check_not_null, ensure_table, null_counts, write_table
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +89,7 @@ def run_user_ingestion(spark: SparkSession, responses: DataFrame, users_path: st
 # Jobs over a folder of stored tables holding ``api_responses``.
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "api_responses")
+    return spread(read_table(spark, folder, "api_responses"))
 
 
 def flatten_job(spark: SparkSession, folder: str) -> DataFrame:

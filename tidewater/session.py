@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -64,3 +65,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/tidewater/{label}-{uuid.uuid4().hex}"
+
+
+def materialize_table(df, label: str):
+    """Write ``df`` once as a Parquet table under a new workspace folder and
+    return the stored table.
+
+    Cuts the lineage like ``checkpoint()``, but computes the plan a single
+    time and keeps the columnar layout; the folder lives on the shared
+    checkpoint storage, so a lost executor does not lose it.
+    """
+    spark = df.sparkSession
+    path = workspace(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

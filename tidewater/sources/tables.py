@@ -38,3 +38,18 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
                   .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism))
     return reader.load()
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) before CPU-heavy parsing.
+
+    A small table stored as a few large row groups is read by a few tasks
+    only; a round-robin repartition then lets every core parse.  A large
+    table already has far more splits than cores and is returned unchanged,
+    so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
