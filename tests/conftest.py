@@ -21,6 +21,8 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def spark():
     from tidewater.session import build_session
+    # Python workers start from the environment: let them import the package and test helpers.
+    os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).resolve().parents[1]), str(Path(__file__).resolve().parent), os.environ.get("PYTHONPATH", "")])
     scratch = tempfile.mkdtemp(prefix="tidewater-test-")
     session = build_session("local[4]", "tidewater-tests", shuffle_partitions=4,
                             extra_conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
