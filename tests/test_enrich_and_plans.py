@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import avg_per_customer_year, high_value_customers, total_per_customer
-from tidewater.operators.enrich import enrich_orders
+from tidewater.operators.enrich import enrich_orders, enrich_orders_by_joins
 from tidewater.operators.joins import join_dimension
 from tidewater.operators.relational import filter_min_amount, lowercase_columns, preview_rows, rename_columns
 from tidewater.plans.orders import TARGET_SCHEMA
@@ -99,3 +99,22 @@ def test_null_keys_bypass_the_join(spark):
     got = sorted(map(tuple, join_dimension(fact, dim, ["k"], "left").collect()), key=repr)
     assert got == sorted([(None, 1, None), ("a", 2, "x"), (None, 3, None)], key=repr)
     assert join_dimension(fact, dim, ["k"], "inner").count() == 1
+
+
+def test_one_join_form_equals_step_by_step_joins(spark, data_dir):
+    for scale in ("sf0.001", "odd"):
+        df = spark.read.parquet(str(data_dir / scale / "report_snapshot.parquet"))
+        a = sorted(map(tuple, enrich_orders(df, 300).collect()), key=repr)
+        b = sorted(map(tuple, enrich_orders_by_joins(df, 300).collect()), key=repr)
+        assert a == b
+
+
+def test_load_csv_with_and_without_schema(spark, scratch_dir):
+    from tidewater.sources.csv_load import load_csv
+    path = f"{scratch_dir}/orders.csv"
+    with open(path, "w") as fh:
+        fh.write("order_id,customer_id,purchase_date,amount\nORDER1,CUST1,1/1/2021,100\n")
+    inferred = load_csv(spark, path)
+    assert dict(inferred.dtypes)["amount"] == "int"
+    typed = load_csv(spark, path, "order_id string, customer_id string, purchase_date string, amount long")
+    assert typed.first()["amount"] == 100

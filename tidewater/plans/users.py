@@ -22,7 +22,7 @@ from tidewater.functions.records import (USER_COLUMNS, USERS_SCHEMA, accepted_us
                                          parse_user_responses)
 from tidewater.session import workspace
 from tidewater.sinks.csv import read_csv, write_csv
-from tidewater.sinks.tables import check_not_null, ensure_table, null_counts, write_table
+from tidewater.sinks.tables import bulk_load_csv, ensure_table, null_counts, write_table
 from tidewater.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
@@ -80,10 +80,7 @@ def run_user_ingestion(spark: SparkSession, responses: DataFrame, users_path: st
     if n_rejected:
         log.warning("user ingestion: %d responses refused; see %s/rejected", n_rejected, folder)
     staged = stage_users_csv(accepted_users(parsed), f"{folder}/staged_users")
-    loaded = load_users_csv(spark, staged)
-    check_not_null(loaded, USER_COLUMNS)
-    loaded.write.mode("append").parquet(users_path)
-    return spark.read.parquet(users_path)
+    return bulk_load_csv(spark, staged, users_path, USERS_SCHEMA, USER_COLUMNS)
 
 
 # Jobs over a folder of stored tables holding ``api_responses``.

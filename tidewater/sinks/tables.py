@@ -98,3 +98,20 @@ def drop_temporary(spark: SparkSession, names: Sequence[str]) -> None:
     """Drop temporary tables made during a run."""
     for name in names:
         spark.catalog.dropTempView(name)
+
+
+def bulk_load_csv(spark: SparkSession, csv_path: str, table_path: str, schema: StructType | str,
+                  not_null: Sequence[str] = ()) -> DataFrame:
+    """Append a headerless CSV folder to the table at ``table_path`` by column
+    position.
+
+    The files are parsed with ``schema`` in FAILFAST mode (a malformed line
+    fails the load), ``not_null`` columns are checked in one aggregate, and
+    only then are the rows appended; a failed load leaves the table as it was.
+    """
+    from tidewater.sinks.csv import read_csv
+    rows = read_csv(spark, csv_path, schema, header=False)
+    if not_null:
+        check_not_null(rows, not_null)
+    rows.write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path)
