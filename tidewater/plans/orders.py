@@ -168,32 +168,41 @@ def accepted_changes(raw: DataFrame, customers: DataFrame, validation: DataFrame
     return _accepted(candidates, validation, max_broadcast_rows)
 
 
-def replay_merges(raw: DataFrame, customers: DataFrame, target: DataFrame, mode: str = "update",
-                  narrow_insert: bool = False, min_amount=MIN_AMOUNT, validation: DataFrame | None = None,
-                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """The target table after merging every accepted file, in order of
-    landing time then file name, as one distributed plan.
-
-    A matched ``order_id`` takes the newer ``customer_id`` and
-    ``customer_name`` (``update``) or is left alone (``ignore``); other rows
-    are inserted with all six columns, or with the updated columns only when
-    ``narrow_insert`` is set.
+def replay_with_checks(raw: DataFrame, customers: DataFrame, target: DataFrame, mode: str = "update",
+                       narrow_insert: bool = False, min_amount=MIN_AMOUNT,
+                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple:
+    """``(merged target, file checks)``; see :func:`replay_merges`.
 
     The joined candidate rows of every file (the merge source before file
-    acceptance) are stored once; the feed is parsed once and kept for the
-    per-file counts, so it is read a single time.
+    acceptance) and the file checks are stored once; the feed is parsed once
+    and kept for the per-file counts, so it is read a single time.
     """
     parsed = parse_feed(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         candidates = materialize_table(_merge_candidates(parsed, customers, min_amount, max_broadcast_rows),
                                        "merge-candidates")
-        if validation is None:
-            validation = materialize_table(_checks(_file_stats(parsed), candidates), "file-checks")
+        checks = materialize_table(_checks(_file_stats(parsed), candidates), "file-checks")
     finally:
         parsed.unpersist()
-    changes = _accepted(candidates, validation, max_broadcast_rows)
-    return merge_changes(target.select(*TARGET_COLUMNS), changes, "order_id", FILE_ORDER,
-                         UPDATE_COLUMNS, mode, UPDATE_COLUMNS if narrow_insert else None)
+    changes = _accepted(candidates, checks, max_broadcast_rows)
+    merged = merge_changes(target.select(*TARGET_COLUMNS), changes, "order_id", FILE_ORDER,
+                           UPDATE_COLUMNS, mode, UPDATE_COLUMNS if narrow_insert else None)
+    return merged, checks
+
+
+def replay_merges(raw: DataFrame, customers: DataFrame, target: DataFrame, mode: str = "update",
+                  narrow_insert: bool = False, min_amount=MIN_AMOUNT,
+                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """The target table after merging every accepted file, in order of
+    landing time then file name, as one distributed plan.
+
+    A matched ``order_id`` takes the newer ``customer_id`` and
+    ``customer_name`` (``update``) or is left alone (``ignore``); other rows
+    are inserted with all six columns, or with the updated columns only when
+    ``narrow_insert`` is set.  Rejected files are never merged.
+    """
+    return replay_with_checks(raw, customers, target, mode, narrow_insert, min_amount,
+                              max_broadcast_rows)[0]
 
 
 def essential_report(enriched: DataFrame) -> DataFrame:
@@ -435,3 +444,41 @@ def load_order_feed(spark: SparkSession, raw: DataFrame, folder: str,
     if n:
         log.warning("order feed load: %d files set aside; see %s/set_aside", n, folder)
     return {"file_faults": faults, "set_aside": set_aside, "orders_loaded": loaded}
+
+
+def rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed file the orders job refuses, with its fault counts and reason."""
+    raw, customers, _ = _tables(spark, folder)
+    checks = validate_files(raw, customers)
+    return (checks.where(~F.col("accepted"))
+            .join(rejection_reasons(checks).select("feed_file", "reason"), "feed_file")
+            .select("feed_file", "landed_at", "rows", "bad_date_rows", "bad_amount_rows",
+                    "repeated_order_ids", "reason"))
+
+
+def landing_summary(raw: DataFrame, customers: DataFrame, min_amount=MIN_AMOUNT,
+                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Per landing day: files landed, accepted and refused, feed rows, and the
+    rows those accepted files bring to the merge."""
+    parsed = parse_feed(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        candidates = materialize_table(_merge_candidates(parsed, customers, min_amount, max_broadcast_rows),
+                                       "merge-candidates")
+        checks = materialize_table(_checks(_file_stats(parsed), candidates), "file-checks")
+    finally:
+        parsed.unpersist()
+    per_file_merged = candidates.groupBy("feed_file").agg(F.count(F.lit(1)).alias("candidate_rows"))
+    return (checks.join(per_file_merged, "feed_file", "left")
+            .groupBy(F.to_date("landed_at").alias("landing_date"))
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.count_if("accepted").alias("accepted_files"),
+                 F.count_if(~F.col("accepted")).alias("rejected_files"),
+                 F.sum("rows").alias("rows"),
+                 F.coalesce(F.sum(F.when(F.col("accepted"), F.col("candidate_rows"))), F.lit(0))
+                 .cast("bigint").alias("merged_rows")))
+
+
+def landing_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing summary over every landed file."""
+    raw, customers, _ = _tables(spark, folder)
+    return landing_summary(raw, customers)
