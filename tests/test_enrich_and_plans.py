@@ -54,11 +54,14 @@ def test_enrich_matches_brute_force(spark):
     assert enrich_orders(df, 300).count() == len(ROWS)
 
 
-def test_enrich_same_with_shuffle_join(spark):
-    df = spark.createDataFrame(ROWS, TARGET_SCHEMA)
-    a = sorted(map(tuple, enrich_orders(df, 300).collect()), key=repr)
-    b = sorted(map(tuple, enrich_orders(df, 300, max_broadcast_rows=0).collect()), key=repr)
-    assert a == b
+def test_enrich_same_with_salted_shuffle_join(spark, data_dir):
+    for df in (spark.createDataFrame(ROWS, TARGET_SCHEMA),
+               spark.read.parquet(str(data_dir / "odd" / "report_snapshot.parquet"))):
+        a = sorted(map(tuple, enrich_orders(df, 300).collect()), key=repr)
+        salted = enrich_orders(df, 300, max_broadcast_rows=5, hot_rows=2, salt_buckets=4)
+        assert sorted(map(tuple, salted.collect()), key=repr) == a
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan
 
 
 def test_aggregates(spark):
@@ -118,3 +121,13 @@ def test_load_csv_with_and_without_schema(spark, scratch_dir):
     assert dict(inferred.dtypes)["amount"] == "int"
     typed = load_csv(spark, path, "order_id string, customer_id string, purchase_date string, amount long")
     assert typed.first()["amount"] == 100
+
+
+def test_salted_dimension_join_equals_broadcast(spark):
+    fact = spark.createDataFrame([("hot", i) for i in range(40)] + [("cold", 1), (None, 2), ("none", 3)],
+                                 "k string, v int")
+    dim = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("cold", "C")], "k string, w string")
+    for how in ("inner", "left"):
+        a = sorted(map(tuple, join_dimension(fact, dim, ["k"], how, broadcast=True).collect()), key=repr)
+        b = join_dimension(fact, dim, ["k"], how, broadcast=False, hot_rows=5, buckets=4)
+        assert sorted(map(tuple, b.collect()), key=repr) == a

@@ -30,26 +30,83 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                   broadcast: bool | None = None) -> DataFrame:
+                   broadcast: bool | None = None, hot_rows: int | None = None,
+                   buckets: int | None = None) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on columns ``on`` (NULL keys never match).
 
     ``how`` is ``inner`` or ``left``.  ``broadcast`` forces the strategy;
     by default the dimension is broadcast when ``fits_broadcast`` says so.
+    Otherwise the fact keys are counted exactly (a partial aggregate) and
+    keys with more than ``hot_rows`` rows are salted, see :func:`salted_join`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     on = list(on)
+    if broadcast is None:
+        broadcast = fits_broadcast(dim, max_broadcast_rows)
+    if not broadcast:
+        counts = (fact.where(_keyed(on)).groupBy(*on).count()
+                  .where(F.col("count") > F.lit(hot_rows or DEFAULT_HOT_ROWS)).select(*on))
+        return salted_join(fact, dim, on, how, counts, buckets or DEFAULT_SALT_BUCKETS)
+    matched = fact.where(_keyed(on)).join(F.broadcast(dim), on, how)
+    return _with_unmatched(matched, fact, dim, on, how)
+
+
+def _keyed(on):
     keyed = F.lit(True)
     for c in on:
         keyed = keyed & F.col(c).isNotNull()
-    if broadcast is None:
-        broadcast = fits_broadcast(dim, max_broadcast_rows)
-    right = F.broadcast(dim) if broadcast else dim
-    matched = fact.where(keyed).join(right, on, how)
+    return keyed
+
+
+def _with_unmatched(matched: DataFrame, fact: DataFrame, dim: DataFrame, on, how: str) -> DataFrame:
     if how == "inner":
         return matched
-    extra = [c for c in dim.columns if c not in on]
-    unmatched = fact.where(~keyed)
-    for c in extra:
+    unmatched = fact.where(~_keyed(on))
+    for c in [c for c in dim.columns if c not in on]:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(dim.schema[c].dataType))
     return matched.unionByName(unmatched)
+
+
+#: A key with more fact rows than this is split across salt buckets.
+DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_SALT_BUCKETS = 64
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str, hot_keys: DataFrame,
+                buckets: int = DEFAULT_SALT_BUCKETS,
+                max_hot_keys: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Shuffle join of ``fact`` to ``dim`` with the keys in ``hot_keys`` split.
+
+    The hot keys (at most ``total rows / hot_rows`` of them, so a bounded
+    list) are broadcast to tag the fact rows of those keys with a salt
+    spread over ``buckets`` values, while each ``dim`` row of a hot key is
+    repeated once per salt; every other key keeps salt 0.  The join on
+    ``(key, salt)`` then spreads any single key over ``buckets`` tasks, even
+    one that owns a third of the table.  Rows with a NULL key bypass the join.
+    """
+    on = list(on)
+    tagged = hot_keys.select(*on).withColumn("_hot", F.lit(True))
+    if not fits_broadcast(tagged, max_hot_keys):
+        raise ValueError("more hot keys than can be broadcast; raise hot_rows")
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets))
+    fact_salted = (fact.where(_keyed(on)).join(F.broadcast(tagged), on, "left")
+                   .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
+                   .drop("_hot"))
+    dim_salted = (dim.join(F.broadcast(tagged), on, "left")
+                  .withColumn("_salt", F.explode(
+                      F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                      .otherwise(F.array(F.lit(0).cast("bigint")))))
+                  .drop("_hot"))
+    matched = fact_salted.join(dim_salted, on + ["_salt"], how).drop("_salt")
+    return _with_unmatched(matched, fact, dim, on, how)
+
+
+def salted_left_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], weight_col: str,
+                     hot_rows: int = DEFAULT_HOT_ROWS, buckets: int = DEFAULT_SALT_BUCKETS,
+                     max_hot_keys: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Left-join ``fact`` to ``dim`` (one row per key), where ``dim[weight_col]``
+    already holds each key's number of fact rows, so hot keys need no extra
+    count; see :func:`salted_join`."""
+    hot = dim.where(F.col(weight_col) > F.lit(hot_rows)).select(*on)
+    return salted_join(fact, dim, on, "left", hot, buckets, max_hot_keys)
