@@ -7,7 +7,6 @@ import datetime as dt
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import avg_per_customer_year, high_value_customers, total_per_customer
 from tidewater.operators.enrich import enrich_orders, enrich_orders_by_joins

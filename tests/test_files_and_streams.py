@@ -81,3 +81,20 @@ def test_user_stream_adds_each_response_once(spark, scratch_dir):
     assert out["users"].count() == 2
     rejected = spark.read.parquet(out["rejected_dir"])
     assert sorted(r["reason"] for r in rejected.collect()) == ["malformed", "status"]
+
+
+def test_command_line_runs_the_orders_report(spark, scratch_dir):
+    from tidewater.__main__ import main
+    root = f"{scratch_dir}/landing"
+    land(root, "f1.csv", "order_id,customer_id,purchase_date,amount\nO1,C1,1/1/2021,400\n",
+         dt.datetime(2021, 1, 2))
+    spark.createDataFrame(CUSTOMERS, "customer_id string, customer_name string, type string") \
+        .write.parquet(f"{scratch_dir}/customers")
+    spark.createDataFrame([], TARGET_SCHEMA).write.parquet(f"{scratch_dir}/target")
+    import unittest.mock as mock
+    with mock.patch("tidewater.__main__.build_session", return_value=spark), \
+            mock.patch.object(spark, "stop"):
+        assert main(["orders-report", "--feed", root, "--customers", f"{scratch_dir}/customers",
+                     "--target", f"{scratch_dir}/target", "--out", f"{scratch_dir}/out"]) == 0
+    rows = spark.read.parquet(f"{scratch_dir}/out/reporting_table_essential").collect()
+    assert [tuple(r) for r in rows] == [("Ada", dt.date(2021, 1, 1), Decimal("400"), Decimal("400"))]
