@@ -98,3 +98,28 @@ def test_command_line_runs_the_orders_report(spark, scratch_dir):
                      "--target", f"{scratch_dir}/target", "--out", f"{scratch_dir}/out"]) == 0
     rows = spark.read.parquet(f"{scratch_dir}/out/reporting_table_essential").collect()
     assert [tuple(r) for r in rows] == [("Ada", dt.date(2021, 1, 1), Decimal("400"), Decimal("400"))]
+
+
+def test_orders_stream_recovers_from_a_crash_inside_a_batch(spark, scratch_dir, monkeypatch):
+    import pytest
+    import tidewater.streaming.orders as stream_orders
+    root, state, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
+    customers = spark.createDataFrame(CUSTOMERS, "customer_id string, customer_name string, type string")
+    target = spark.createDataFrame([], TARGET_SCHEMA)
+    header = "order_id,customer_id,purchase_date,amount\n"
+    land(root, "f1.csv", header + "O1,C1,1/1/2021,200\nO2,,1/2/2021,400\n", dt.datetime(2021, 1, 2))
+    land(root, "f2.csv", header + "O1,C2,1/3/2021,500\nO3,C2,1/3/2021,900\n", dt.datetime(2021, 1, 3))
+    real = stream_orders.rebuild_report
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("executor lost")  # simulated failure after the merged table is written
+
+    monkeypatch.setattr(stream_orders, "rebuild_report", crash)
+    with pytest.raises(Exception):
+        run_orders_stream(spark, root, customers, target, state, ckpt, rebuild=True)
+    monkeypatch.setattr(stream_orders, "rebuild_report", real)
+    out = run_orders_stream(spark, root, customers, target, state, ckpt, rebuild=True)
+    rows = sorted(tuple(r) for r in out["target"].collect())
+    assert rows == [("O1", "C2", "Bo", dt.date(2021, 1, 1), Decimal("200.00"), "retail"),
+                    ("O3", "C2", "Bo", dt.date(2021, 1, 3), Decimal("900.00"), "trade")]
+    assert out["report"].count() == 2
