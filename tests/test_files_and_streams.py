@@ -36,6 +36,8 @@ def test_read_and_load_order_files(spark, scratch_dir):
     assert rows["O1"]["customer_id"] == " C1" and rows["O2"]["amount"] is None
     assert rows["O,3"]["feed_file"] == "orders/2021/a.csv"
     assert rows["O1"]["landed_at"] == dt.datetime(2021, 1, 3, 10, 0, 0)
+    one = read_order_files(spark, root, ["orders/2021/b.csv"])
+    assert [r["feed_file"] for r in one.collect()] == ["orders/2021/b.csv"]
     out = load_order_feed(spark, raw, f"{scratch_dir}/out")
     assert [r["feed_file"] for r in out["set_aside"].collect()] == ["orders/2021/b.csv"]
     assert sorted(r["order_id"] or "" for r in out["orders_loaded"].collect()) == ["O,3", "O1", "O2"]

@@ -43,7 +43,7 @@ def main(argv=None) -> int:
     if args.job in ("orders-report", "orders-daily"):
         from tidewater.plans import orders
         from tidewater.sources.order_files import read_order_files
-        raw = read_order_files(spark, args.feed)
+        raw = read_order_files(spark, args.feed, [args.file] if args.job == "orders-daily" else None)
         customers = spark.read.parquet(args.customers)
         target = spark.read.parquet(args.target)
         if args.job == "orders-report":
