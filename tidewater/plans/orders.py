@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.money import AMOUNT_TYPE
 from tidewater.functions.parsing import blank_to_null, fails, us_date, whole_number
 from tidewater.operators.enrich import enrich_orders
-from tidewater.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_broadcast, join_dimension
+from tidewater.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_dimension
 from tidewater.operators.merge import merge_changes
 from tidewater.operators.relational import filter_min_amount
 from tidewater.session import materialize_table, workspace
@@ -153,10 +153,11 @@ def rejection_reasons(validation: DataFrame) -> DataFrame:
 
 
 def _accepted(candidates: DataFrame, checks: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Candidate rows of accepted files with the file's landing time.  The
+    list of files is broadcast when small; otherwise very large files are
+    salted in the shuffle join, since one file may hold a large share of rows."""
     accepted = checks.where("accepted").select("feed_file", F.col("landed_at").alias("file_landed_at"))
-    if fits_broadcast(accepted, max_broadcast_rows):
-        accepted = F.broadcast(accepted)
-    return candidates.join(accepted, "feed_file", "inner")
+    return join_dimension(candidates, accepted, ["feed_file"], "inner", max_broadcast_rows)
 
 
 def accepted_changes(raw: DataFrame, customers: DataFrame, validation: DataFrame,
@@ -308,9 +309,10 @@ def _tables(spark: SparkSession, folder: str):
 
 
 def customers_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers table read by name as the join input, every row kept as stored."""
-    from tidewater.sources.tables import read_table, table_scan
-    materialize(read_table(spark, folder, "customer_master"), "customers_table")
+    """The customers table read by name as the join input, every row kept as
+    stored, spread over the cluster's parallelism when stored in few splits."""
+    from tidewater.sources.tables import read_table, spread, table_scan
+    materialize(spread(read_table(spark, folder, "customer_master")), "customers_table")
     return table_scan(spark, "customers_table")
 
 
@@ -435,9 +437,7 @@ def load_order_feed(spark: SparkSession, raw: DataFrame, folder: str,
     set_aside = write_table(faults.where(F.col("reason").isNotNull())
                             .select("feed_file", "landed_at", "reason"), f"{folder}/set_aside")
     good = faults.where(F.col("reason").isNull()).select("feed_file")
-    if fits_broadcast(good, max_broadcast_rows):
-        good = F.broadcast(good)
-    typed = parse_feed(raw).join(good, "feed_file", "left_semi").select(
+    typed = join_dimension(parse_feed(raw), good, ["feed_file"], "inner", max_broadcast_rows).select(
         "feed_file", "landed_at", "order_id", "customer_id", "purchase_date", "amount")
     loaded = write_table(typed, f"{folder}/orders_loaded")
     n = set_aside.count()
