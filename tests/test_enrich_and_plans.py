@@ -130,3 +130,20 @@ def test_salted_dimension_join_equals_broadcast(spark):
         a = sorted(map(tuple, join_dimension(fact, dim, ["k"], how, broadcast=True).collect()), key=repr)
         b = join_dimension(fact, dim, ["k"], how, broadcast=False, hot_rows=5, buckets=4)
         assert sorted(map(tuple, b.collect()), key=repr) == a
+
+
+def test_response_parsing_stays_in_the_jvm(spark, data_dir):
+    from tidewater.plans.users import flatten_users
+    df = spark.read.parquet(str(data_dir / "sf0.001" / "api_responses.parquet"))
+    plan = flatten_users(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_spread_and_broadcast_bounds(spark):
+    from tidewater.operators.joins import fits_broadcast
+    from tidewater.sources.tables import spread
+    one = spark.range(100).coalesce(1)
+    assert spread(one, 4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(6)
+    assert spread(many, 4).rdd.getNumPartitions() == 6
+    assert fits_broadcast(one, 100) and not fits_broadcast(one, 99)
