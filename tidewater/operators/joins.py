@@ -83,12 +83,16 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str, ho
     spread over ``buckets`` values, while each ``dim`` row of a hot key is
     repeated once per salt; every other key keeps salt 0.  The join on
     ``(key, salt)`` then spreads any single key over ``buckets`` tasks, even
-    one that owns a third of the table.  Rows with a NULL key bypass the join.
+    one that owns a third of the table.  Without hot keys it is a plain
+    shuffle join.  Rows with a NULL key bypass the join.
     """
     on = list(on)
     tagged = hot_keys.select(*on).withColumn("_hot", F.lit(True))
-    if not fits_broadcast(tagged, max_hot_keys):
+    n_hot = tagged.limit(max_hot_keys + 1).count()
+    if n_hot > max_hot_keys:
         raise ValueError("more hot keys than can be broadcast; raise hot_rows")
+    if n_hot == 0:
+        return _with_unmatched(fact.where(_keyed(on)).join(dim, on, how), fact, dim, on, how)
     salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets))
     fact_salted = (fact.where(_keyed(on)).join(F.broadcast(tagged), on, "left")
                    .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
