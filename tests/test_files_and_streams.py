@@ -125,3 +125,23 @@ def test_orders_stream_recovers_from_a_crash_inside_a_batch(spark, scratch_dir,
     assert rows == [("O1", "C2", "Bo", dt.date(2021, 1, 1), Decimal("200.00"), "retail"),
                     ("O3", "C2", "Bo", dt.date(2021, 1, 3), Decimal("900.00"), "trade")]
     assert out["report"].count() == 2
+
+
+def test_compacting_every_few_batches_gives_the_same_table(spark, scratch_dir):
+    customers = spark.createDataFrame(CUSTOMERS, "customer_id string, customer_name string, type string")
+    target = spark.createDataFrame([("O1", "C9", "Old", dt.date(2020, 1, 1), Decimal("999"), "old")],
+                                   TARGET_SCHEMA)
+    header = "order_id,customer_id,purchase_date,amount\n"
+    files = [("f1.csv", "O1,C1,1/1/2021,200\nO2,C1,1/2/2021,400\n"), ("f2.csv", "O2,C2,1/3/2021,500\n"),
+             ("f3.csv", "O3,C2,1/3/2021,900\n,C1,1/4/2021,700\n"), ("f4.csv", "O3,C1,1/5/2021,990\n")]
+    results = []
+    for every in (1, 3):
+        root, state, ckpt = (f"{scratch_dir}/{every}/landing", f"{scratch_dir}/{every}/state",
+                             f"{scratch_dir}/{every}/ckpt")
+        for i, (name, body) in enumerate(files):
+            land(root, name, header + body, dt.datetime(2021, 1, 2 + i))
+            out = run_orders_stream(spark, root, customers, target, state, ckpt, files_per_batch=1,
+                                    compact_every=every)
+        results.append(sorted(map(tuple, out["target"].collect()), key=repr))
+    assert results[0] == results[1]
+    assert len(results[0]) == 4

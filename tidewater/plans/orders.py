@@ -169,6 +169,26 @@ def accepted_changes(raw: DataFrame, customers: DataFrame, validation: DataFrame
     return _accepted(candidates, validation, max_broadcast_rows)
 
 
+def changes_with_checks(raw: DataFrame, customers: DataFrame, min_amount=MIN_AMOUNT,
+                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple:
+    """``(merge source of accepted files with their order columns, file checks)``."""
+    parsed = parse_feed(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        candidates = materialize_table(_merge_candidates(parsed, customers, min_amount, max_broadcast_rows),
+                                       "merge-candidates")
+        checks = materialize_table(_checks(_file_stats(parsed), candidates), "file-checks")
+    finally:
+        parsed.unpersist()
+    return _accepted(candidates, checks, max_broadcast_rows), checks
+
+
+def merge_accepted(target: DataFrame, changes: DataFrame, mode: str = "update",
+                   narrow_insert: bool = False) -> DataFrame:
+    """Merge accepted changes (carrying ``file_landed_at`` and ``feed_file``) into ``target``."""
+    return merge_changes(target.select(*TARGET_COLUMNS), changes, "order_id", FILE_ORDER,
+                         UPDATE_COLUMNS, mode, UPDATE_COLUMNS if narrow_insert else None)
+
+
 def replay_with_checks(raw: DataFrame, customers: DataFrame, target: DataFrame, mode: str = "update",
                        narrow_insert: bool = False, min_amount=MIN_AMOUNT,
                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple:
@@ -178,17 +198,8 @@ def replay_with_checks(raw: DataFrame, customers: DataFrame, target: DataFrame,
     acceptance) and the file checks are stored once; the feed is parsed once
     and kept for the per-file counts, so it is read a single time.
     """
-    parsed = parse_feed(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        candidates = materialize_table(_merge_candidates(parsed, customers, min_amount, max_broadcast_rows),
-                                       "merge-candidates")
-        checks = materialize_table(_checks(_file_stats(parsed), candidates), "file-checks")
-    finally:
-        parsed.unpersist()
-    changes = _accepted(candidates, checks, max_broadcast_rows)
-    merged = merge_changes(target.select(*TARGET_COLUMNS), changes, "order_id", FILE_ORDER,
-                           UPDATE_COLUMNS, mode, UPDATE_COLUMNS if narrow_insert else None)
-    return merged, checks
+    changes, checks = changes_with_checks(raw, customers, min_amount, max_broadcast_rows)
+    return merge_accepted(target, changes, mode, narrow_insert), checks
 
 
 def replay_merges(raw: DataFrame, customers: DataFrame, target: DataFrame, mode: str = "update",
