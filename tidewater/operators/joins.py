@@ -1,12 +1,13 @@
 """Joins of a large fact table to a dimension or an aggregate.
 
-The join keys of the orders job are customer ids, and one customer can own a
-large share of all orders.  A shuffle join would send all of that customer's
-rows to one task, so the smaller side is broadcast when its row count is
-checked to be small, and otherwise the shuffle join relies on adaptive
-execution to split skewed partitions (``spark.sql.adaptive.skewJoin``).
-Rows whose key is NULL can never match; they bypass the join entirely so
-that a mass of NULL keys is not hashed into a single partition.
+The join keys of the orders job are customer ids (and file names, and
+order ids), and one key can own a large share of all rows.  A shuffle join
+would send all of that key's rows to one task, so the smaller side is
+broadcast when its row count is checked to be small; otherwise the shuffle
+join salts the hot keys, found by exact counts, over many tasks.  Adaptive
+execution's skew splitting (``spark.sql.adaptive.skewJoin``) stays on as a
+second line.  Rows whose key is NULL can never match; they bypass the join
+entirely so that a mass of NULL keys is not hashed into a single partition.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 #: Largest dimension, in rows, that is shipped whole to every executor.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+#: A key with more fact rows than this is split across salt buckets.
+DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_SALT_BUCKETS = 64
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
@@ -30,8 +34,8 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                   broadcast: bool | None = None, hot_rows: int | None = None,
-                   buckets: int | None = None) -> DataFrame:
+                   broadcast: bool | None = None, hot_rows: int = DEFAULT_HOT_ROWS,
+                   buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on columns ``on`` (NULL keys never match).
 
     ``how`` is ``inner`` or ``left``.  ``broadcast`` forces the strategy;
@@ -46,8 +50,8 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str
         broadcast = fits_broadcast(dim, max_broadcast_rows)
     if not broadcast:
         counts = (fact.where(_keyed(on)).groupBy(*on).count()
-                  .where(F.col("count") > F.lit(hot_rows or DEFAULT_HOT_ROWS)).select(*on))
-        return salted_join(fact, dim, on, how, counts, buckets or DEFAULT_SALT_BUCKETS)
+                  .where(F.col("count") > F.lit(hot_rows)).select(*on))
+        return salted_join(fact, dim, on, how, counts, buckets)
     matched = fact.where(_keyed(on)).join(F.broadcast(dim), on, how)
     return _with_unmatched(matched, fact, dim, on, how)
 
@@ -68,11 +72,6 @@ def _with_unmatched(matched: DataFrame, fact: DataFrame, dim: DataFrame, on, how
     return matched.unionByName(unmatched)
 
 
-#: A key with more fact rows than this is split across salt buckets.
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_SALT_BUCKETS = 64
-
-
 def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str, hot_keys: DataFrame,
                 buckets: int = DEFAULT_SALT_BUCKETS,
                 max_hot_keys: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
