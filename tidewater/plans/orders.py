@@ -54,18 +54,20 @@ class FileRejected(RuntimeError):
 def parse_feed(raw: DataFrame) -> DataFrame:
     """Type the raw feed: empty text is NULL, ids are kept exactly, the date
     becomes a date and the amount a bigint; ``bad_date`` and ``bad_amount``
-    flag text that is present but does not parse."""
-    date_text = blank_to_null(F.col("purchase_date"))
-    amount_text = blank_to_null(F.col("amount"))
-    return raw.select(
+    flag text that is present but does not parse.  Each parser runs once per
+    row: the flags read the typed columns of the projection below them."""
+    texts = raw.select(
         "feed_file", "landed_at",
         blank_to_null(F.col("order_id")).alias("order_id"),
         blank_to_null(F.col("customer_id")).alias("customer_id"),
-        us_date(date_text).alias("purchase_date"),
-        whole_number(amount_text).alias("amount"),
-        fails(date_text, us_date(date_text)).alias("bad_date"),
-        fails(amount_text, whole_number(amount_text)).alias("bad_amount"),
-    )
+        blank_to_null(F.col("purchase_date")).alias("_date_text"),
+        blank_to_null(F.col("amount")).alias("_amount_text"))
+    typed = texts.withColumns({"purchase_date": us_date(F.col("_date_text")),
+                               "amount": whole_number(F.col("_amount_text"))})
+    return typed.select(
+        "feed_file", "landed_at", "order_id", "customer_id", "purchase_date", "amount",
+        fails(F.col("_date_text"), F.col("purchase_date")).alias("bad_date"),
+        fails(F.col("_amount_text"), F.col("amount")).alias("bad_amount"))
 
 
 def customers_for_join(customers: DataFrame) -> DataFrame:
