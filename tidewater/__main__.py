@@ -6,8 +6,9 @@
     python -m tidewater datasets      --root DATASETS_ROOT --table PATH --checkpoint PATH
 
 Tables are Parquet folders; ``--feed`` is the root below which landed order
-CSV files lie.  Submit with ``spark-submit -m tidewater ...`` or run in a
-session whose master is configured by the environment.
+CSV files lie.  Run with ``python -m tidewater ...`` (the master comes from
+``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``) or submit this file with
+``spark-submit --py-files tidewater.zip tidewater/__main__.py ...``.
 """
 
 from __future__ import annotations
