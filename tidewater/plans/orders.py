@@ -172,13 +172,23 @@ def accepted_changes(raw: DataFrame, customers: DataFrame, validation: DataFrame
 
 
 def changes_with_checks(raw: DataFrame, customers: DataFrame, min_amount=MIN_AMOUNT,
-                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple:
-    """``(merge source of accepted files with their order columns, file checks)``."""
+                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                        folder: str | None = None) -> tuple:
+    """``(merge source of accepted files with their order columns, file checks)``.
+
+    The candidates and checks are stored under ``folder`` (overwritten) when
+    given, else in fresh workspace folders."""
     parsed = parse_feed(raw).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def store(df, name):
+        if folder is None:
+            return materialize_table(df, name)
+        return write_table(df, f"{folder}/{name}")
+
     try:
-        candidates = materialize_table(_merge_candidates(parsed, customers, min_amount, max_broadcast_rows),
-                                       "merge-candidates")
-        checks = materialize_table(_checks(_file_stats(parsed), candidates), "file-checks")
+        candidates = store(_merge_candidates(parsed, customers, min_amount, max_broadcast_rows),
+                           "merge-candidates")
+        checks = store(_checks(_file_stats(parsed), candidates), "file-checks")
     finally:
         parsed.unpersist()
     return _accepted(candidates, checks, max_broadcast_rows), checks
