@@ -237,13 +237,15 @@ def essential_report(enriched: DataFrame) -> DataFrame:
 
 
 def rebuild_report(spark: SparkSession, target: DataFrame, folder: str, min_total=MIN_TOTAL,
-                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Enrich the merged target, store it, replace the essential report table
-    with an empty typed one and append the four columns, converted to a date
-    and whole numbers.  Returns the stored essential report."""
-    enriched = write_table(enrich_orders(target, min_total, with_whole=True,
-                                         max_broadcast_rows=max_broadcast_rows),
-                           f"{folder}/enriched")
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                   keep_enriched: bool = True) -> DataFrame:
+    """Enrich the merged target, store it (unless ``keep_enriched`` is off),
+    replace the essential report table with an empty typed one and append
+    the four columns, converted to a date and whole numbers.  Returns the
+    stored essential report."""
+    enriched = enrich_orders(target, min_total, with_whole=True, max_broadcast_rows=max_broadcast_rows)
+    if keep_enriched:
+        enriched = write_table(enriched, f"{folder}/enriched")
     report_path = f"{folder}/reporting_table_essential"
     replace_table(spark, report_path, ESSENTIAL_SCHEMA)
     return append_columns(spark, essential_report(enriched), report_path, ESSENTIAL_COLUMNS)
