@@ -396,10 +396,13 @@ def enrich_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The first two enriched rows by order id."""
+    """The first two enriched rows by order id.  Enrichment is row by row once
+    the whole table's figures are known, so the two rows are taken first
+    (a top-k, no sort of the table) and only they are joined to the figures."""
     from tidewater.operators.relational import preview_rows
     _, _, target = _tables(spark, folder)
-    return preview_rows(enrich_orders(target, MIN_TOTAL), 2, "order_id")
+    first = preview_rows(target, 2, "order_id")
+    return preview_rows(enrich_orders(first, MIN_TOTAL, stats_from=target), 2, "order_id")
 
 
 def report_rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
