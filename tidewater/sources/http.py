@@ -13,7 +13,6 @@ them, so a retried task does not change what later steps see.
 
 from __future__ import annotations
 
-import json
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -62,8 +61,3 @@ def fetch_responses(requests: DataFrame, transport: Transport, max_attempts: int
             yield pdf.assign(status=pd.Series(statuses, dtype="int32"), body=bodies)
 
     return requests.mapInPandas(fetch, out_schema)
-
-
-def decode_json(body: str):
-    """Parse one response body (a small helper for transports and tests)."""
-    return json.loads(body)
