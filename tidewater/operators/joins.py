@@ -3,11 +3,10 @@
 The join keys of the orders job are customer ids (and file names, and
 order ids), and one key can own a large share of all rows.  A shuffle join
 would send all of that key's rows to one task, so the smaller side is
-broadcast when its row count is checked to be small; otherwise the shuffle
-join salts the hot keys, found by exact counts, over many tasks.  Adaptive
-execution's skew splitting (``spark.sql.adaptive.skewJoin``) stays on as a
-second line.  Rows whose key is NULL can never match; they bypass the join
-entirely so that a mass of NULL keys is not hashed into a single partition.
+broadcast when its rows and bytes are checked to be few; otherwise the
+shuffle join salts the hot keys, found by exact counts, over many tasks.
+Adaptive execution's skew splitting (``spark.sql.adaptive.skewJoin``) stays
+on as a second line.
 """
 
 from __future__ import annotations
@@ -16,20 +15,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Largest dimension, in rows, that is shipped whole to every executor.
+#: Largest dimension, in rows and in bytes, that is shipped whole to every executor.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 #: A key with more fact rows than this is split across salt buckets.
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_SALT_BUCKETS = 64
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def _value_bytes(field: T.StructField):
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        size = F.octet_length(F.col(f"`{field.name}`"))
+    elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        size = F.octet_length(F.to_json(F.struct(F.col(f"`{field.name}`"))))
+    else:
+        return F.lit(8)
+    return F.coalesce(size, F.lit(0)) + F.lit(16)
 
-    Counts at most ``max_rows + 1`` rows, so the check stops early on a large side.
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of values.
+
+    One aggregate: every task sends two numbers, whatever the side's size.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    row_bytes = F.lit(0).cast("bigint")
+    for field in df.schema.fields:
+        row_bytes = row_bytes + _value_bytes(field)
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
@@ -48,12 +64,11 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str
     on = list(on)
     if broadcast is None:
         broadcast = fits_broadcast(dim, max_broadcast_rows)
-    if not broadcast:
-        counts = (fact.where(_keyed(on)).groupBy(*on).count()
-                  .where(F.col("count") > F.lit(hot_rows)).select(*on))
-        return salted_join(fact, dim, on, how, counts, buckets)
-    matched = fact.where(_keyed(on)).join(F.broadcast(dim), on, how)
-    return _with_unmatched(matched, fact, dim, on, how)
+    if broadcast:
+        return fact.join(F.broadcast(dim), on, how)
+    hot = (fact.where(_keyed(on)).groupBy(*on).count()
+           .where(F.col("count") > F.lit(hot_rows)).select(*on))
+    return salted_join(fact, dim, on, how, hot, buckets)
 
 
 def _keyed(on):
@@ -63,53 +78,40 @@ def _keyed(on):
     return keyed
 
 
-def _with_unmatched(matched: DataFrame, fact: DataFrame, dim: DataFrame, on, how: str) -> DataFrame:
-    if how == "inner":
-        return matched
-    unmatched = fact.where(~_keyed(on))
-    for c in [c for c in dim.columns if c not in on]:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(dim.schema[c].dataType))
-    return matched.unionByName(unmatched)
-
-
 def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str, hot_keys: DataFrame,
-                buckets: int = DEFAULT_SALT_BUCKETS,
-                max_hot_keys: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Shuffle join of ``fact`` to ``dim`` with the keys in ``hot_keys`` split.
 
-    The hot keys (at most ``total rows / hot_rows`` of them, so a bounded
-    list) are broadcast to tag the fact rows of those keys with a salt
-    spread over ``buckets`` values, while each ``dim`` row of a hot key is
-    repeated once per salt; every other key keeps salt 0.  The join on
-    ``(key, salt)`` then spreads any single key over ``buckets`` tasks, even
-    one that owns a third of the table.  Without hot keys it is a plain
-    shuffle join.  Rows with a NULL key bypass the join.
+    The hot keys (at most ``total rows / hot_rows`` of them) tag the fact
+    rows of those keys with a salt spread over ``buckets`` values, while each
+    ``dim`` row of a hot key is repeated once per salt; every other key keeps
+    salt 0.  The join on ``(key, salt)`` then spreads any single key over
+    ``buckets`` tasks, even one that owns a third of the table.  Fact rows
+    with a NULL key are salted as well, so that a mass of them spreads too.
+    The salt is a hash of the row's own values: a task that runs again gives
+    every row the same salt.
     """
     on = list(on)
     tagged = hot_keys.select(*on).withColumn("_hot", F.lit(True))
-    n_hot = tagged.limit(max_hot_keys + 1).count()
-    if n_hot > max_hot_keys:
-        raise ValueError("more hot keys than can be broadcast; raise hot_rows")
-    if n_hot == 0:
-        return _with_unmatched(fact.where(_keyed(on)).join(dim, on, how), fact, dim, on, how)
-    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets))
-    fact_salted = (fact.where(_keyed(on)).join(F.broadcast(tagged), on, "left")
-                   .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
+    if fits_broadcast(tagged):
+        tagged = F.broadcast(tagged)
+    row_hash = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), F.lit(buckets))
+    fact_salted = (fact.join(tagged, on, "left")
+                   .withColumn("_salt", F.when(F.col("_hot") | ~_keyed(on), row_hash).otherwise(F.lit(0)))
                    .drop("_hot"))
-    dim_salted = (dim.join(F.broadcast(tagged), on, "left")
+    dim_salted = (dim.join(tagged, on, "left")
                   .withColumn("_salt", F.explode(
                       F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                      .otherwise(F.array(F.lit(0).cast("bigint")))))
+                      .otherwise(F.array(F.lit(0))).cast("array<bigint>")))
                   .drop("_hot"))
-    matched = fact_salted.join(dim_salted, on + ["_salt"], how).drop("_salt")
-    return _with_unmatched(matched, fact, dim, on, how)
+    return fact_salted.join(dim_salted, on + ["_salt"], how).drop("_salt")
 
 
 def salted_left_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], weight_col: str,
-                     hot_rows: int = DEFAULT_HOT_ROWS, buckets: int = DEFAULT_SALT_BUCKETS,
-                     max_hot_keys: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                     hot_rows: int = DEFAULT_HOT_ROWS,
+                     buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Left-join ``fact`` to ``dim`` (one row per key), where ``dim[weight_col]``
     already holds each key's number of fact rows, so hot keys need no extra
     count; see :func:`salted_join`."""
     hot = dim.where(F.col(weight_col) > F.lit(hot_rows)).select(*on)
-    return salted_join(fact, dim, on, "left", hot, buckets, max_hot_keys)
+    return salted_join(fact, dim, on, "left", hot, buckets)
