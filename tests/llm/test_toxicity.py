@@ -45,9 +45,10 @@ def test_quotation_is_not_abuse(spark):
 def test_learns_terms_and_tolerates_missing_labels(spark):
     rows = [(i, f"plain text number{i} here " + ("dimwit " if i % 5 == 0 else "") + f"zorg{i} " * (i % 7 == 0), int(i % 5 == 0 or i % 7 == 0))
             for i in range(300)] + [(900, None, 1), (901, "dimwit", None)]
-    terms = learn_lexicon(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    terms = learn_lexicon(df.drop("toxic"), df.drop("text"))
     assert {(t.text, t.whole) for t in terms} == {("dimwit", True), ("zorg", False)}
-    assert learn_lexicon(spark.createDataFrame([], "doc_id bigint, text string, toxic int")) == []
+    assert learn_lexicon(df.drop("toxic"), df.drop("text").limit(0)) == []
 
 
 def test_held_out_accuracy(spark, data_dir):

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.storage import partitions, stored
 from tidewater.llm.words import text_slices
 from tidewater.sources.tables import read_table
 
@@ -136,19 +137,21 @@ def text_score(text: str, hits: dict[str, float]) -> float:
     return 1 - harmless
 
 
-def learn_lexicon(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "toxic") -> list[Term]:
     """Terms that mark toxic texts, from a bounded sample of labelled ones.
 
-    The sample is the rows first in hash order, so that reruns agree.  Equal
-    texts count once.  Rows without a text or label take no part; without
-    toxic texts the lexicon is empty.
+    The sample is the labels first in hash order, so that reruns agree; it is
+    drawn from the labels alone and then sent to the texts, which stay where
+    they are.  Equal texts count once.  Rows without a text or label take no
+    part; without toxic texts the lexicon is empty.
     """
-    rows = labelled.select(F.lower(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"),
-                           F.xxhash64(F.col(id_col)).alias("place")).where("text is not null and toxic is not null")
-    sample = (rows.where("toxic = 1").orderBy("place").limit(TOXIC_SAMPLE)
-              .unionByName(rows.where("toxic = 0").orderBy("place").limit(CLEAN_SAMPLE))
-              .groupBy("text").agg(F.max("toxic").alias("toxic")))
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    place = F.xxhash64("id")
+    chosen = (marks.where("toxic = 1").orderBy(place, "id").limit(TOXIC_SAMPLE)
+              .unionByName(marks.where("toxic = 0").orderBy(place, "id").limit(CLEAN_SAMPLE)))
+    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).where(F.col(text_col).isNotNull())
+    sample = stored(texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
     words = F.array_distinct(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     starts = [F.transform("words", lambda w, n=n: F.substring(w, 1, n)) for n in STEMS]
     whole = F.transform("words", lambda w: F.concat(w, F.lit("$")))
@@ -157,7 +160,7 @@ def learn_lexicon(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     if not texts.get(1):
         return []
     toxic, clean = texts[1], texts.get(0, 0) + 1
-    counted = (sample.repartition("text").select("toxic", words.alias("words")).select("toxic", terms.alias("term"))
+    counted = (sample.repartition(partitions(docs), "text").select("toxic", words.alias("words")).select("toxic", terms.alias("term"))
                .groupBy("term").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
                .where((F.length("term") >= min(STEMS)) & (F.col("bad") >= max(MIN_TEXTS, MIN_SHARE * toxic)))
                .withColumn("odds", F.col("bad") / toxic * 0.1)
@@ -169,9 +172,9 @@ def learn_lexicon(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     for term, (bad, _) in found.items():
         for n in range(min(STEMS), len(term)):
             longer[term[:n]] = max(longer.get(term[:n], 0), bad)
-    chosen = {t: p for t, (bad, p) in found.items() if longer.get(t, 0) < 0.95 * bad}
-    return [Term(t.rstrip("$"), t.endswith("$"), p) for t, p in sorted(chosen.items())
-            if not any(t[:n] in chosen for n in range(min(STEMS), len(t)))]
+    kept = {t: p for t, (bad, p) in found.items() if longer.get(t, 0) < 0.95 * bad}
+    return [Term(t.rstrip("$"), t.endswith("$"), p) for t, p in sorted(kept.items())
+            if not any(t[:n] in kept for n in range(min(STEMS), len(t)))]
 
 
 def _score(terms: list[Term]):
@@ -205,6 +208,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score and verdict of every document, with a lexicon learned from the labels not held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    scored = score_texts(docs, learn_lexicon(docs.join(labels, "doc_id")))
+    scored = score_texts(docs, learn_lexicon(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
