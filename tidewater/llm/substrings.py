@@ -144,31 +144,34 @@ def repeated_intervals(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                            "doc bigint, starts array<bigint>, ends array<bigint>"))
 
 
-def _cut(batches):
-    for piece, texts in text_slices(batches, "_text"):
-        total, removed, kept = [], [], []
-        for text, starts, ends in zip(texts, piece.column("starts").to_pylist(), piece.column("ends").to_pylist()):
-            words = (text or b"").split()
-            total.append(len(words))
-            for start, end in zip(reversed(starts or []), reversed(ends or [])):
-                del words[start:end]
-            removed.append(total[-1] - len(words))
-            kept.append(b" ".join(words))
-        out = piece.drop_columns(["_text", "starts", "ends"])
-        for name, values, kind in (("n_words", total, pa.int64()), ("n_removed", removed, pa.int64()),
-                                   ("kept_text", kept, pa.binary())):
-            array = pa.array(values, kind)
-            out = out.append_column(name, array.cast(pa.string()) if name == "kept_text" else array)
-        yield out
+def _cut(layout: bool):
+    def cut(batches):
+        for piece, texts in text_slices(batches, "_text"):
+            total, removed, kept = [], [], []
+            for text, starts, ends in zip(texts, piece.column("starts").to_pylist(), piece.column("ends").to_pylist()):
+                words = (text or b"").split()
+                total.append(len(words))
+                for start, end in zip(reversed(starts or []), reversed(ends or [])):
+                    del words[start:end]
+                removed.append(total[-1] - len(words))
+                kept.append(text if layout and not starts else b" ".join(words))
+            out = piece.drop_columns(["_text", "starts", "ends"])
+            for name, values, kind in (("n_words", total, pa.int64()), ("n_removed", removed, pa.int64()),
+                                       ("kept_text", kept, pa.binary())):
+                array = pa.array(values, kind)
+                out = out.append_column(name, array.cast(pa.string()) if name == "kept_text" else array)
+            yield out
+    return cut
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   window: int = WINDOW) -> DataFrame:
+                   window: int = WINDOW, layout: bool = False) -> DataFrame:
     """``docs`` without ``text_col``, plus ``n_words``, ``n_removed`` and
     ``kept_text``: the words left, joined by single spaces.
 
     Every row of ``docs`` comes back once.  A null text has no words and
-    leaves an empty text; a row without an id keeps all its words.  Columns
+    leaves an empty text; a row without an id keeps all its words.  With
+    ``layout`` a text that loses nothing stays as it is, null included.  Columns
     of ``docs`` named like a result column are replaced by it.
     """
     intervals = stored(repeated_intervals(docs, id_col, text_col, window), "repeated-intervals")
@@ -180,7 +183,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     schema = marked.drop("_text", "starts", "ends").select(
         "*", F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_removed"),
         F.lit("").alias("kept_text")).schema
-    return marked.mapInArrow(_cut, schema)
+    return marked.mapInArrow(_cut(layout), schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
