@@ -199,7 +199,7 @@ def _decode(path: str):
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """``encoded`` with ``decoded``, the text that ``piece_ids`` stand for."""
     rows = encoded.drop("decoded")
-    return rows.mapInArrow(_decode(model or default_model()), rows.withColumn("decoded", F.lit("").cast("string")).schema)
+    return rows.mapInArrow(_decode(model or default_model()), rows.withColumn("decoded", F.lit(None).cast("string")).schema)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,7 +182,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marked = join_dimension(rows, intervals.withColumnRenamed("doc", "_doc"), ["_doc"], "left").drop("_doc")
     schema = marked.drop("_text", "starts", "ends").select(
         "*", F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_removed"),
-        F.lit("").alias("kept_text")).schema
+        F.lit(None).cast("string").alias("kept_text")).schema
     return marked.mapInArrow(_cut(layout), schema)
 
 
