@@ -151,10 +151,13 @@ def encode_texts(model: PieceModel, texts: list[bytes | None]) -> tuple[np.ndarr
         owners, pieces = np.append(owners, [w for w, _ in slow]), np.append(pieces, [p for _, p in slow])
         order = np.argsort(owners, kind="stable")
         owners, pieces = owners[order], pieces[order]
-    if (pieces < 0).any():
-        parts = [[p] if p >= 0 else model.byte_ids[list(chr(-2 - p).encode())].tolist() for p in pieces.tolist()]
-        owners = np.repeat(owners, [len(p) for p in parts])
-        pieces = np.array([x for p in parts for x in p], np.int64)
+    unknown = np.flatnonzero(pieces < 0)
+    if len(unknown):
+        spelled = [model.byte_ids[list(chr(-2 - p).encode())] for p in pieces[unknown].tolist()]
+        width = np.ones(len(pieces), np.int64)
+        width[unknown] = [len(x) for x in spelled]
+        owners, pieces = np.repeat(owners, width), np.repeat(pieces, width)
+        pieces[pieces < 0] = np.concatenate(spelled)
     begin = np.searchsorted(owners, np.arange(len(distinct) + 1))
     size = np.diff(begin)
     used = np.array(used, np.int64)
