@@ -24,6 +24,8 @@ DEGREE = 40
 GROUP, STARTS = 1024, 3
 #: Rounds of improvement at most; a round that changes under this share of neighbours is the last.
 ROUNDS, SETTLED = 6, 0.02
+#: Rows whose meetings, or whose proposals, one task handles.
+BLOCK = 2048
 #: Rows compared at a common neighbour; the links of a row with more are cut into several meetings.
 MEETING = 96
 #: Proposals that a row takes from one meeting.
@@ -94,7 +96,7 @@ def neighbour_graph(rows: DataFrame) -> DataFrame:
     """``id``, ``near`` (up to ``DEGREE`` ids) and ``floor`` (the worst one's
     score) of every row of ``rows``, which has distinct ``id`` and ``vector``."""
     count, width = rows.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    width, blocks = max(width or 0, 1), partitions(rows)
+    width, blocks = max(width or 0, 1), -(-count // BLOCK) or 1
     groups = -(-count // GROUP) or 1
     none = F.lit(float("-inf")).cast("float").alias("floor")
     starts = rows.select("id", "vector", none, F.explode(F.transform(F.sequence(F.lit(1), F.lit(STARTS if groups > 1 else 1)), lambda s: (
@@ -107,7 +109,7 @@ def neighbour_graph(rows: DataFrame) -> DataFrame:
         both = links.select(F.col("id").alias("at"), F.col("other").alias("id")).unionByName(links.select(F.col("other").alias("at"), "id")).distinct()
         sizes = both.groupBy("at").count()
         meetings = both.join(sizes, "at").select("id", F.xxhash64("at", F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / MEETING))).alias("at"))
-        proposed = (meetings.join(known, "id").select("id", "vector", "floor", "at", F.pmod("at", F.lit(blocks * 4)).alias("part"))
+        proposed = (meetings.join(known, "id").select("id", "vector", "floor", "at", F.pmod("at", F.lit(blocks)).alias("part"))
                     .groupBy("part").applyInArrow(_meet(width, PROPOSALS, blocks), _PROPOSED))
         held = (links.join(known.withColumnRenamed("id", "other").withColumnRenamed("vector", "b").drop("floor"), "other")
                 .join(rows, "id").mapInArrow(_rescore(width, blocks), _PROPOSED))
