@@ -26,6 +26,8 @@ from tidewater.sources.tables import read_table
 
 #: Bytes of an archive that one task reads, and bytes read from storage at a time.
 RANGE_BYTES, CHUNK_BYTES = 32 * 1024 * 1024, 1 << 20
+#: Compression level of records; higher ones cost more time than they save space.
+LEVEL = 3
 MAGIC = b"\x1f\x8b\x08"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
@@ -53,7 +55,7 @@ def record(page: str, url: str | None, payload: bytes, first: str, date: str) ->
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if revisit:
         head[-2:-2] = [f"WARC-Profile: {_REVISIT}", f"WARC-Refers-To: <urn:page:{first}>"]
-    pack = zlib.compressobj(6, zlib.DEFLATED, 31)
+    pack = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
     return pack.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + pack.flush()
 
 
