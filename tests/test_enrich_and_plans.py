@@ -133,10 +133,16 @@ def test_salted_dimension_join_equals_broadcast(spark):
 
 
 def test_response_parsing_stays_in_the_jvm(spark, data_dir):
+    """The ingestion's parser runs no Python; flattening adds one Arrow step for
+    numbers, whose text as sent Spark's JSON functions do not keep."""
+    from tidewater.functions.records import parse_user_responses
     from tidewater.plans.users import flatten_users
     df = spark.read.parquet(str(data_dir / "sf0.001" / "api_responses.parquet"))
-    plan = flatten_users(df)._jdf.queryExecution().executedPlan().toString()
+    plan = parse_user_responses(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+    flat = flatten_users(df)._jdf.queryExecution().executedPlan().toString()
+    assert flat.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in flat and "Exchange" not in flat
+
 
 
 def test_spread_and_broadcast_bounds(spark):

@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A whole number as text: optional minus sign, then digits only.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 #: A month-first date as text: one- or two-digit month and day, four-digit year.
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 #: Spark datetime pattern matching US_DATE_PATTERN.
 US_DATE_FORMAT = "M/d/yyyy"
 

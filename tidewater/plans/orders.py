@@ -16,6 +16,7 @@ a landed file with its ``feed_file`` and ``landed_at``, fields still text
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from tidewater.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_dimension
 from tidewater.operators.merge import merge_changes
 from tidewater.operators.relational import filter_min_amount
 from tidewater.session import materialize_table, workspace
-from tidewater.sinks.tables import append_columns, drop_temporary, materialize, replace_table, write_table
+from tidewater.sinks.tables import append_columns, materialize, replace_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -273,12 +274,10 @@ def run_orders_job(spark: SparkSession, raw: DataFrame, customers: DataFrame, ta
     n_rejected = rejected.count()
     if n_rejected:
         log.warning("orders job: %d landed files rejected; see %s/rejected_files", n_rejected, folder)
-    materialize(_accepted(candidates, checks, max_broadcast_rows), "joined_orders")
-    merged = write_table(merge_changes(target.select(*TARGET_COLUMNS), spark.table("joined_orders"),
+    merged = write_table(merge_changes(target.select(*TARGET_COLUMNS), _accepted(candidates, checks, max_broadcast_rows),
                                        "order_id", FILE_ORDER, UPDATE_COLUMNS),
                          f"{folder}/reporting_table")
     report = rebuild_report(spark, merged, folder, min_total, max_broadcast_rows)
-    drop_temporary(spark, ["joined_orders"])
     return {"file_checks": checks, "rejected_files": rejected, "reporting_table": merged,
             "reporting_table_essential": report}
 
@@ -337,8 +336,9 @@ def customers_table(spark: SparkSession, folder: str) -> DataFrame:
     """The customers table read by name as the join input, every row kept as
     stored, spread over the cluster's parallelism when stored in few splits."""
     from tidewater.sources.tables import read_table, spread, table_scan
-    materialize(spread(read_table(spark, folder, "customer_master")), "customers_table")
-    return table_scan(spark, "customers_table")
+    name = f"customers_{uuid.uuid4().hex}"
+    materialize(spread(read_table(spark, folder, "customer_master")), name)
+    return table_scan(spark, name)
 
 
 def joined_orders_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,21 +76,20 @@ def frame_function_job(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the report frame function to the report table and store the result."""
     out = workspace(spark, "frame-transform")
     result = frame_transform(read_table(spark, folder, "report_snapshot"), report_frame_function)
-    return write_table(result, f"{out}/pandas_transformed_reporting_table")
+    return write_table(result, f"{out}/enriched_report")
 
 
 def raw_statement_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create (or replace) a typed report table with SQL and fill it from the
     stored report table; returns the new table."""
     out = workspace(spark, "raw-sql")
-    read_table(spark, folder, "report_snapshot").createOrReplaceTempView("report_snapshot_source")
+    name = f"reporting_table_{uuid.uuid4().hex}"
+    source = f"{name}_source"
+    read_table(spark, folder, "report_snapshot").createOrReplaceTempView(source)
     run_statements(spark, [
-        "DROP TABLE IF EXISTS reporting_table_typed",
-        "CREATE TABLE reporting_table_typed (order_id STRING, customer_id STRING, customer_name STRING, "
-        "purchase_date DATE, amount DECIMAL(18,2), type STRING) USING parquet "
-        f"LOCATION '{out}/reporting_table_typed'",
-        "INSERT INTO reporting_table_typed SELECT order_id, customer_id, customer_name, purchase_date, "
-        "amount, type FROM report_snapshot_source",
+        f"CREATE TABLE {name} (order_id STRING, customer_id STRING, customer_name STRING, "
+        f"purchase_date DATE, amount DECIMAL(18,2), type STRING) USING parquet LOCATION '{out}/{name}'",
+        f"INSERT INTO {name} SELECT order_id, customer_id, customer_name, purchase_date, amount, type FROM {source}",
     ])
-    spark.catalog.dropTempView("report_snapshot_source")
-    return spark.table("reporting_table_typed")
+    spark.catalog.dropTempView(source)
+    return spark.table(name)

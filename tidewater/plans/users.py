@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 def flatten_users(responses: DataFrame) -> DataFrame:
     """``request_id`` and the six user columns of every response whose status
     is OK and whose body is a JSON object with a non-empty ``results`` array."""
-    parsed = parse_user_responses(responses)
+    parsed = parse_user_responses(responses, exact_numbers=True)
     return parsed.where("has_user").select("request_id", *USER_COLUMNS)
 
 

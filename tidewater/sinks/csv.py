@@ -3,14 +3,16 @@
 Spark's CSV defaults trim outer spaces on write, read an empty field as
 NULL and split values that hold a line break.  These options keep outer
 spaces, write quotes doubled, mark NULL as ``\\N`` (so an empty string stays
-an empty string) and read quoted line breaks back; reading with
-``multiLine`` means one task per file, so writers should produce many files.
+an empty string) and read quoted line breaks back.  A value that starts
+with a backslash gets another one in the file, so ``\\N`` as a value is not
+taken for NULL; only a line feed ends a row.  Reading with ``multiLine`` means one task per file, so writers should produce many files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 ROUNDTRIP_OPTIONS = {
     "quote": '"',
@@ -19,12 +21,20 @@ ROUNDTRIP_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType)
+                       else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> str:
     """Write ``df`` as CSV part files under ``path``; returns ``path``."""
-    (df.write.mode(mode).options(**ROUNDTRIP_OPTIONS)
+    escaped = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    (escaped.write.mode(mode).options(**ROUNDTRIP_OPTIONS)
      .option("header", str(header).lower()).csv(path))
     return path
 
@@ -33,8 +43,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
              multiline: bool = True, failfast: bool = True) -> DataFrame:
     """Read CSV written by :func:`write_csv`, assigning ``schema`` by column
     position; a malformed line fails the whole read when ``failfast``."""
-    return (spark.read.options(**ROUNDTRIP_OPTIONS)
+    rows = (spark.read.options(**ROUNDTRIP_OPTIONS)
             .option("header", str(header).lower())
             .option("multiLine", str(multiline).lower())
             .option("mode", "FAILFAST" if failfast else "PERMISSIVE")
             .schema(schema).csv(path))
+    return _texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))

@@ -43,8 +43,7 @@ def replace_table(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Create an empty table of ``schema`` at ``path`` unless one exists; keep its rows."""
-    if not table_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return spark.read.parquet(path)
 
 
