@@ -120,3 +120,16 @@ def csv_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parse_user_responses(_responses(spark, folder))
     path = stage_users_csv(accepted_users(parsed), f"{workspace(spark, 'users-csv')}/staged")
     return load_users_csv(spark, path)
+
+
+def users_by_country(responses: DataFrame) -> DataFrame:
+    """Accepted users per country, as sent, and day of the fetch: a sudden gap
+    or jump shows a faulty ingestion."""
+    accepted = parse_user_responses(responses).where("reason is null")
+    return accepted.groupBy("country", F.to_date("requested_at").alias("ingestion_day")).agg(
+        F.count(F.lit(1)).alias("users"))
+
+
+def users_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The users-by-country report over the stored responses."""
+    return users_by_country(_responses(spark, folder))
