@@ -52,9 +52,9 @@ def run_statements(spark: SparkSession, statements: Sequence[str],
 FILTER_ORDERS_SQL = "SELECT * FROM {orders} WHERE amount > :min_amount AND NOT bad_date"
 #: Filtered orders joined to their customers, with the six merge columns.
 JOIN_CUSTOMERS_SQL = """
-SELECT c.customer_id, customer_name, order_id, purchase_date,
-       CAST(amount AS DECIMAL(18,2)) AS amount, type
-FROM {filtered} f JOIN {customers} c ON f.customer_id = c.customer_id
+SELECT customer_id, buyer.customer_name, sale.order_id, sale.purchase_date,
+       CAST(sale.amount AS DECIMAL(18,2)) AS amount, buyer.type
+FROM {customers} AS buyer INNER JOIN {filtered} AS sale USING (customer_id)
 """
 
 
