@@ -38,11 +38,11 @@ def best(scored: DataFrame, k: int) -> DataFrame:
 def top_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's ``k`` highest scores, ties to the smaller id;
     columns must be in order of ids, and scores of minus infinity do not count."""
-    rows, columns = [], []
-    for i, row in enumerate(scores):
-        least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-        near = np.flatnonzero((row >= least) & (row > -np.inf))
-        near = near[np.argsort(-row[near], kind="stable")[:k]]
-        rows.append(np.full(len(near), i))
-        columns.append(near)
-    return np.concatenate(rows), np.concatenate(columns)
+    near = scores > -np.inf
+    if scores.shape[1] > k:
+        near &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
+    rows, columns = np.nonzero(near)
+    order = np.lexsort((columns, -scores[rows, columns], rows))
+    rows, columns = rows[order], columns[order]
+    keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[keep], columns[keep]
