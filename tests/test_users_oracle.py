@@ -16,6 +16,7 @@ JOBS = {
     "user_response_rejects": users.rejects_job,
     "users_not_null_check": users.not_null_check_job,
     "accepted_users": users.ingestion_job,
+    "distinct_users": users.distinct_users_job,
 }
 
 

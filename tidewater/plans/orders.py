@@ -326,7 +326,8 @@ def latest_accepted_file(raw: DataFrame, customers: DataFrame, min_amount=MIN_AM
 # Jobs over a folder of stored tables: ``order_feed`` (the raw feed),
 # ``customer_master`` (customers) and ``report_snapshot`` (the report table).
 
-def _tables(spark: SparkSession, folder: str):
+def feed_tables(spark: SparkSession, folder: str):
+    """The raw feed, the customers and the report table stored under ``folder``."""
     from tidewater.sources.tables import read_table, spread
     return (spread(read_table(spark, folder, "order_feed")), read_table(spark, folder, "customer_master"),
             read_table(spark, folder, "report_snapshot"))
@@ -343,26 +344,26 @@ def customers_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def joined_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     """Orders above 150 from every landed file joined to their customers."""
-    raw, customers, _ = _tables(spark, folder)
+    raw, customers, _ = feed_tables(spark, folder)
     return orders_customer_join(raw, customers)
 
 
 def file_checks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validation of every landed file: fault counts and acceptance."""
-    raw, customers, _ = _tables(spark, folder)
+    raw, customers, _ = feed_tables(spark, folder)
     return validate_files(raw, customers)
 
 
 def merged_target_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report table after merging every accepted landed file (update mode)."""
-    raw, customers, target = _tables(spark, folder)
+    raw, customers, target = feed_tables(spark, folder)
     out = workspace(spark, "orders-merge")
     return write_table(replay_merges(raw, customers, target), f"{out}/reporting_table")
 
 
 def merged_target_ignore_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report table after merging every accepted file in ``ignore`` mode."""
-    raw, customers, target = _tables(spark, folder)
+    raw, customers, target = feed_tables(spark, folder)
     out = workspace(spark, "orders-merge-ignore")
     return write_table(replay_merges(raw, customers, target, mode="ignore"), f"{out}/reporting_table")
 
@@ -370,7 +371,7 @@ def merged_target_ignore_job(spark: SparkSession, folder: str) -> DataFrame:
 def merged_target_narrow_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report table after merging every accepted file, new orders
     inserting only customer id and name."""
-    raw, customers, target = _tables(spark, folder)
+    raw, customers, target = feed_tables(spark, folder)
     out = workspace(spark, "orders-merge-narrow")
     return write_table(replay_merges(raw, customers, target, narrow_insert=True),
                        f"{out}/reporting_table")
@@ -378,20 +379,20 @@ def merged_target_narrow_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole orders job over every landed file; returns the essential report."""
-    raw, customers, target = _tables(spark, folder)
+    raw, customers, target = feed_tables(spark, folder)
     return run_orders_job(spark, raw, customers, target)["reporting_table_essential"]
 
 
 def daily_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled run for the most recently landed file that passes
     validation, against the stored report table."""
-    raw, customers, target = _tables(spark, folder)
+    raw, customers, target = feed_tables(spark, folder)
     return run_daily_file(spark, raw, customers, target, latest_accepted_file(raw, customers))
 
 
 def enrich_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report table with date, year, yearly mean and big-spender total."""
-    _, _, target = _tables(spark, folder)
+    _, _, target = feed_tables(spark, folder)
     return enrich_orders(target, MIN_TOTAL)
 
 
@@ -400,35 +401,35 @@ def preview_job(spark: SparkSession, folder: str) -> DataFrame:
     the whole table's figures are known, so the two rows are taken first
     (a top-k, no sort of the table) and only they are joined to the figures."""
     from tidewater.operators.relational import preview_rows
-    _, _, target = _tables(spark, folder)
+    _, _, target = feed_tables(spark, folder)
     first = preview_rows(target, 2, "order_id")
     return preview_rows(enrich_orders(first, MIN_TOTAL, stats_from=target), 2, "order_id")
 
 
 def report_rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
     """The essential report rebuilt from the stored report table alone."""
-    _, _, target = _tables(spark, folder)
+    _, _, target = feed_tables(spark, folder)
     return rebuild_report(spark, target.select(*TARGET_COLUMNS), workspace(spark, "report-rebuild"))
 
 
 def customer_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Total order amount per customer in the report table."""
     from tidewater.operators.aggregates import total_per_customer
-    _, _, target = _tables(spark, folder)
+    _, _, target = feed_tables(spark, folder)
     return total_per_customer(target)
 
 
 def customer_yearly_avg_job(spark: SparkSession, folder: str) -> DataFrame:
     """Mean order amount per customer and year in the report table."""
     from tidewater.operators.aggregates import avg_per_customer_year
-    _, _, target = _tables(spark, folder)
+    _, _, target = feed_tables(spark, folder)
     return avg_per_customer_year(target)
 
 
 def high_value_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose total in the report table is above 300."""
     from tidewater.operators.aggregates import high_value_customers
-    _, _, target = _tables(spark, folder)
+    _, _, target = feed_tables(spark, folder)
     return high_value_customers(target, MIN_TOTAL)
 
 
@@ -476,7 +477,7 @@ def load_order_feed(spark: SparkSession, raw: DataFrame, folder: str,
 
 def rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file the orders job refuses, with its fault counts and reason."""
-    raw, customers, _ = _tables(spark, folder)
+    raw, customers, _ = feed_tables(spark, folder)
     checks = validate_files(raw, customers)
     return (checks.where(~F.col("accepted"))
             .join(rejection_reasons(checks).select("feed_file", "reason"), "feed_file")
@@ -508,5 +509,5 @@ def landing_summary(raw: DataFrame, customers: DataFrame, min_amount=MIN_AMOUNT,
 
 def landing_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """The landing summary over every landed file."""
-    raw, customers, _ = _tables(spark, folder)
+    raw, customers, _ = feed_tables(spark, folder)
     return landing_summary(raw, customers)

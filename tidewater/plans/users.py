@@ -133,3 +133,17 @@ def users_by_country(responses: DataFrame) -> DataFrame:
 def users_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
     """The users-by-country report over the stored responses."""
     return users_by_country(_responses(spark, folder))
+
+
+def distinct_users(responses: DataFrame) -> DataFrame:
+    """Each distinct accepted user once, with its number of loads and when it
+    was first and last fetched.  Users that differ in any value stay apart."""
+    accepted = parse_user_responses(responses).where("reason is null")
+    return accepted.groupBy(*USER_COLUMNS).agg(
+        F.count(F.lit(1)).alias("loads"), F.min("requested_at").alias("first_loaded_at"),
+        F.max("requested_at").alias("last_loaded_at"))
+
+
+def distinct_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct users among the stored responses."""
+    return distinct_users(_responses(spark, folder))
