@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -130,13 +131,9 @@ def _merge_words(model: PieceModel, ids: np.ndarray, word: np.ndarray) -> tuple[
 
 def encode_texts(model: PieceModel, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, and where each text's begin."""
-    index: dict[str, int] = {}
-    used, counts = [], []
-    for text in texts:
-        words = re.findall(" +[^ ]*", " " + text.decode().replace(SPACE, " ")) if text else []
-        used.extend([index.setdefault(w, len(index)) for w in words])
-        counts.append(len(words))
-    distinct = [w.replace(" ", SPACE) for w in index]
+    words = [re.findall(" +[^ ]*", " " + text.decode().replace(SPACE, " ")) if text else [] for text in texts]
+    coded = pa.array(chain.from_iterable(words), pa.large_string()).dictionary_encode()
+    distinct = [w.replace(" ", SPACE) for w in coded.dictionary.to_pylist()]
     lengths = np.array([len(w) for w in distinct], np.int64)
     letters = np.frombuffer("".join(distinct).encode("utf-32-le"), np.uint32)
     word = np.repeat(np.arange(len(distinct)), lengths)
@@ -160,10 +157,10 @@ def encode_texts(model: PieceModel, texts: list[bytes | None]) -> tuple[np.ndarr
         pieces[pieces < 0] = np.concatenate(spelled)
     begin = np.searchsorted(owners, np.arange(len(distinct) + 1))
     size = np.diff(begin)
-    used = np.array(used, np.int64)
+    used = np.asarray(coded.indices)
     ends = np.cumsum(size[used])
     flat = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin[used] - (ends - size[used]), size[used])
-    begins = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))]
+    begins = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum([len(w) for w in words], dtype=np.int64)))]
     return pieces[flat].astype(np.int32), begins
 
 
@@ -191,10 +188,16 @@ def encode(docs: DataFrame, model: str | None = None, text_col: str = "text", id
 
 def _decode(path: str):
     def decode(batches):
-        pieces = PieceModel(path).decoded
+        pieces = pa.array(PieceModel(path).decoded, pa.large_binary())
         for batch in batches:
-            texts = [None if ids is None else b"".join([pieces[i] for i in ids])[1:].decode(errors="replace")
-                     for ids in (x.as_py() for x in batch.column("piece_ids"))]
+            column = batch.column("piece_ids")
+            spelled = pieces.take(column.flatten())
+            ends = np.frombuffer(spelled.buffers()[1], np.int64)[:len(spelled) + 1] if len(spelled) else np.zeros(1, np.int64)
+            cuts = ends[np.concatenate(([0], np.cumsum(column.value_lengths().fill_null(0))))].tolist()
+            letters = memoryview(spelled.buffers()[2] or b"")
+            # The first letter is the space that encoding puts before a text.
+            texts = [str(letters[a + 1:b], "utf-8", "replace") if given else None
+                     for a, b, given in zip(cuts[:-1], cuts[1:], column.is_valid().to_pylist())]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
     return decode
 
