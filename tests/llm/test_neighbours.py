@@ -42,3 +42,9 @@ def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "id bigint, vector array<double>")
     assert sorted(map(tuple, search(df, df, neighbour_graph(df), 5).collect())) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
     assert search(df.limit(0), df.limit(0), neighbour_graph(df.limit(0)), 5).count() == 0
+
+
+def test_walk_goes_on_to_the_best_row(spark):
+    rows = spark.createDataFrame([(i, [float(i)]) for i in range(1, 9)], "id bigint, vector array<double>")
+    chain = spark.createDataFrame([(i, [i + 1]) for i in range(1, 8)], "id bigint, near array<bigint>")
+    assert [tuple(r) for r in search(rows.where("id = 1"), rows, chain, 1).collect()] == [(1, 1, 8, 8.0)]

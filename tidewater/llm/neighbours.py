@@ -4,7 +4,7 @@ NN-descent: every row starts with neighbours from random groups and improves
 them through its neighbours' neighbours.  In each round all rows that meet at
 a common neighbour are compared; better ones replace the worst.  A query then
 walks the graph greedily: it looks at the neighbours of the best rows found so
-far until nothing better turns up.
+far until nothing better turns up.  Neither has a fixed number of steps.
 """
 
 from __future__ import annotations
@@ -22,16 +22,14 @@ from tidewater.sources.tables import read_table
 DEGREE = 40
 #: Rows of a random starting group, and how many such groups a row joins.
 GROUP, STARTS = 1024, 3
-#: Rounds of improvement at most; a round that changes under this share of neighbours is the last.
-ROUNDS, SETTLED = 6, 0.02
+#: A round that changes under this share of neighbours is the last.
+SETTLED = 0.02
 #: Rows whose meetings, or whose proposals, one task handles.
 BLOCK = 2048
 #: Rows compared at a common neighbour; the links of a row with more are cut into several meetings.
 MEETING = 96
 #: Proposals that a row takes from one meeting.
 PROPOSALS = 12
-#: Steps of a query's walk, and the best rows it looks around in each.
-STEPS, BEAM = 2, 24
 
 _PROPOSED = "block int, rows binary, others binary, scores binary"
 
@@ -62,7 +60,7 @@ def _strongest(rows, others, scores, k):
 
 def _compare(ids, x, floors, limit):
     """Pairs among the given rows that beat the row's worst neighbour."""
-    scores = x @ x.T
+    scores = (x @ x.T).astype(np.float32)
     scores[(ids[:, None] == ids) | (scores <= floors[:, None])] = -np.inf
     row, column = top_rows(scores, ids, limit)
     return ids[row], ids[column], scores[row, column]
@@ -72,7 +70,7 @@ def _meet(width: int, limit: int, blocks: int):
     def meet(table: pa.Table) -> pa.Table:
         table = table.sort_by([("at", "ascending"), ("id", "ascending")])
         at, ids = np.asarray(table["at"]), np.asarray(table["id"])
-        floors, x = np.asarray(table["floor"], np.float32), matrix(table["vector"], width).astype(np.float32)
+        floors, x = np.asarray(table["floor"], np.float32), matrix(table["vector"], width)
         cuts = np.append(np.flatnonzero(np.diff(at, prepend=at[0] - 1)), len(at))
         found = [_compare(ids[a:b], x[a:b], floors[a:b], limit) for a, b in zip(cuts[:-1], cuts[1:])]
         return _pack(*_strongest(*(np.concatenate(part) for part in zip(*found)), DEGREE), blocks)
@@ -85,16 +83,21 @@ def _keep_best(table: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.diff(rows, prepend=rows[0] - 1)) if len(rows) else rows
     ends = np.append(first[1:], len(rows)).astype(np.int64) if len(rows) else rows
     full = ends - first == DEGREE
-    return pa.table({"id": rows[first], "near": pa.ListArray.from_arrays(pa.array(np.append(first, len(rows)), pa.int32()), pa.array(others)),
+    lists = lambda values: pa.ListArray.from_arrays(pa.array(np.append(first, len(rows)), pa.int32()), pa.array(values))
+    return pa.table({"id": rows[first], "near": lists(others), "scores": lists(scores),
                      "floor": np.where(full, scores[ends - 1] if len(rows) else scores, -np.inf).astype(np.float32)})
 
 
-_GRAPH = "id bigint, near array<bigint>, floor float"
+_GRAPH = "id bigint, near array<bigint>, scores array<float>, floor float"
 
 
 def neighbour_graph(rows: DataFrame) -> DataFrame:
-    """``id``, ``near`` (up to ``DEGREE`` ids) and ``floor`` (the worst one's
-    score) of every row of ``rows``, which has distinct ``id`` and ``vector``."""
+    """``id``, ``near`` (up to ``DEGREE`` ids), their ``scores`` and ``floor`` (the
+    worst one's score) of every row of ``rows``, which has distinct ``id`` and ``vector``.
+
+    Scores are kept from round to round, and only a better one replaces a
+    neighbour, so the rounds come to an end by themselves.
+    """
     count, width = rows.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     width, blocks = max(width or 0, 1), -(-count // BLOCK) or 1
     groups = -(-count // GROUP) or 1
@@ -103,7 +106,8 @@ def neighbour_graph(rows: DataFrame) -> DataFrame:
         (s * F.lit(groups) + F.pmod(F.xxhash64(F.col("id"), s), F.lit(groups))).cast("bigint")))).alias("at"))
     unpacked = lambda proposals: proposals.groupBy("block").applyInArrow(_keep_best, _GRAPH)
     graph = stored(unpacked(starts.groupBy("at").applyInArrow(_meet(width, DEGREE, blocks), _PROPOSED)), "neighbours")
-    for _ in range(ROUNDS if groups > 1 else 0):
+    changed = 1.0 if groups > 1 else 0.0
+    while changed >= SETTLED:
         known = rows.join(graph, "id", "left").select("id", "vector", F.coalesce("floor", none).alias("floor"))
         links = graph.select("id", F.explode("near").alias("other"))
         both = links.select(F.col("id").alias("at"), F.col("other").alias("id")).unionByName(links.select(F.col("other").alias("at"), "id")).distinct()
@@ -111,23 +115,21 @@ def neighbour_graph(rows: DataFrame) -> DataFrame:
         meetings = both.join(sizes, "at").select("id", F.xxhash64("at", F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / MEETING))).alias("at"))
         proposed = (meetings.join(known, "id").select("id", "vector", "floor", "at", F.pmod("at", F.lit(blocks)).alias("part"))
                     .groupBy("part").applyInArrow(_meet(width, PROPOSALS, blocks), _PROPOSED))
-        held = (links.join(known.withColumnRenamed("id", "other").withColumnRenamed("vector", "b").drop("floor"), "other")
-                .join(rows, "id").mapInArrow(_rescore(width, blocks), _PROPOSED))
+        held = graph.mapInArrow(_held(blocks), _PROPOSED)
         before, graph = graph, stored(unpacked(proposed.unionByName(held)), "neighbours")
         changed = graph.join(before.select("id", F.col("near").alias("old")), "id").agg(
-            F.sum(F.size(F.array_except("near", "old"))) / F.sum(F.size("near"))).first()[0]
-        if (changed or 0) < SETTLED:
-            break
+            F.sum(F.size(F.array_except("near", "old"))) / F.sum(F.size("near"))).first()[0] or 0.0
     return graph
 
 
-def _rescore(width: int, blocks: int):
-    """Scores of the links a row has already."""
-    def rescore(batches):
+def _held(blocks: int):
+    """The links a row has already, as proposals."""
+    def held(batches):
         for batch in batches:
-            scores = np.einsum("ij,ij->i", matrix(batch.column("vector"), width), matrix(batch.column("b"), width))
-            yield from _pack(np.asarray(batch.column("id")), np.asarray(batch.column("other")), scores, blocks).to_batches()
-    return rescore
+            near = batch.column("near")
+            rows = np.repeat(np.asarray(batch.column("id")), np.asarray(near.value_lengths()))
+            yield from _pack(rows, np.asarray(near.flatten()), np.asarray(batch.column("scores").flatten()), blocks).to_batches()
+    return held
 
 
 def _score(width: int):
@@ -145,11 +147,14 @@ def search(queries: DataFrame, rows: DataFrame, graph: DataFrame, k: int) -> Dat
     asked = queries.select(F.col("id").alias("query"), F.col("vector").alias("q"))
     scored = lambda pairs: pairs.where("query != id").distinct().join(rows, "id").join(asked, "query").mapInArrow(
         _score(width), "query bigint, id bigint, score double")
-    found = stored(best(scored(asked.join(graph, F.col("query") == F.col("id")).select("query", F.explode("near").alias("id"))), DEGREE), "walk")
-    for _ in range(STEPS):
-        around = found.where(F.col("rank") <= BEAM).join(graph, "id").select("query", F.explode("near").alias("id"))
-        fresh = around.distinct().join(found.select("query", "id"), ["query", "id"], "left_anti")
-        found = stored(best(found.select("query", "id", "score").unionByName(scored(fresh)), DEGREE), "walk")
+    fresh = asked.join(graph, F.col("query") == F.col("id")).select("query", F.explode("near").alias("id"))
+    new = lambda pairs: scored(pairs).withColumn("seen", F.lit(False))
+    found = stored(best(new(fresh), DEGREE), "walk")
+    while not found.where("not seen").isEmpty():
+        around = found.where("not seen").join(graph, "id").select("query", F.explode("near").alias("id")).distinct()
+        fresh = around.join(found.select("query", "id"), ["query", "id"], "left_anti")
+        known = found.select("query", "id", "score", F.lit(True).alias("seen"))
+        found = stored(best(known.unionByName(new(fresh)), DEGREE), "walk")
     return found.where(F.col("rank") <= k).select("query", "rank", "id", "score")
 
 
