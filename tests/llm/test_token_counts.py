@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
-from tidewater.llm.token_counts import commit, count_tokens, signed_changes, totals
+from pyspark.sql import functions as F
+
+from tidewater.llm.token_counts import commit, corpus_token_totals, count_tokens, signed_changes, totals
 
 
 def test_changes_equal_a_fresh_count(spark, scratch_dir):
@@ -25,3 +27,11 @@ def test_changes_equal_a_fresh_count(spark, scratch_dir):
     for r in totals(spark, store).collect():
         got[r.source, r.lang, "documents"], got[r.source, r.lang, "tokens"] = r.documents, r.tokens
     assert +got == +fresh and got["web", "en", "documents"] == 2
+
+
+def test_corpus_totals_hold_every_document(spark, scratch_dir):
+    rows = [(i, f"text number {i % 30}", "first" if i < 30 else "copies", "en") for i in range(60)] + [(None, "no id", None, None), (90, None, "first", "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    fresh = count_tokens(docs).groupBy("source", "lang", "tokenizer").agg(F.count("*"), F.sum("tokens")).collect()
+    assert {tuple(r) for r in corpus_token_totals(spark, scratch_dir).collect()} == {tuple(r) for r in fresh}

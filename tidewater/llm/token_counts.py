@@ -62,12 +62,19 @@ def totals(spark: SparkSession, store: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of the distinct texts: all documents are added, then exact
-    copies of a document with a smaller id are withdrawn."""
+    """Token totals of all documents, reached by changes of every kind.
+
+    A tenth of the documents is imported as drafts, the first half of their
+    texts, and revised later; another tenth is withdrawn and added again.
+    """
     store = workspace(spark, "token-totals")
-    counts = stored(count_tokens(read_table(spark, folder, "documents")), "token-counts")
-    commit(signed_changes(counts.limit(0), counts), store, "import")
-    firsts = counts.groupBy("digest").agg(F.min("doc").alias("doc"))
-    copies = counts.join(firsts, ["digest", "doc"], "left_anti")
-    commit(signed_changes(copies, copies.limit(0)), store, "withdraw-copies")
+    docs = read_table(spark, folder, "documents")
+    tenth = F.pmod(F.xxhash64("doc"), F.lit(10))
+    counts = stored(count_tokens(docs), "token-counts")
+    revised, withdrawn = counts.where(tenth == 0), counts.where(tenth == 1)
+    half = F.expr("left(text, cast(length(text) / 2 as int))")
+    drafts = stored(count_tokens(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0).withColumn("text", half)), "token-drafts")
+    commit(signed_changes(counts.limit(0), counts.where(tenth != 0).unionByName(drafts)), store, "import")
+    commit(signed_changes(drafts.unionByName(withdrawn), revised), store, "revise-and-withdraw")
+    commit(signed_changes(withdrawn.limit(0), withdrawn), store, "add-again")
     return totals(spark, store)
