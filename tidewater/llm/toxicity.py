@@ -30,9 +30,11 @@ STEMS = range(3, 9)
 MIN_SHARE, MIN_TEXTS = 0.02, 4
 MIN_PRECISION = 0.85
 #: Edits allowed in a whole word of at least so many letters; the first letter must agree.
-EDITS = {6: 1, 10: 2}
-#: Weight of a misspelled and of a quoted occurrence: neither condemns a text alone.
-MISSPELLED, QUOTED = 0.45, 0.3
+EDITS = {5: 1, 10: 2}
+#: Weight of an occurrence by its edits: one edit still condemns a text alone, two do not.
+MISSPELLED = {0: 1.0, 1: 0.6, 2: 0.45}
+#: Weight of a quoted occurrence, which does not condemn a text alone.
+QUOTED = 0.3
 #: Characters before and after an occurrence that form its context window.
 CONTEXT = 80
 CACHED_WORDS = 300_000
@@ -44,6 +46,8 @@ _WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class Term(NamedTuple):
+    """A whole word or a word beginning; a whole word of weight 0 is harmless, however near it is to another term."""
+
     text: str
     whole: bool
     weight: float
@@ -56,7 +60,7 @@ class FuzzyLexicon:
         self.nodes = [{}]
         self.ends, self.stems, self.budget = {}, {}, {0: 0}
         for term in terms:
-            allowed = max([n for length, n in EDITS.items() if term.whole and len(term.text) >= length], default=0)
+            allowed = max([n for length, n in EDITS.items() if term.whole and term.weight and len(term.text) >= length], default=0)
             node = 0
             for letter in term.text:
                 node = self.nodes[node].setdefault(letter, len(self.nodes))
@@ -84,8 +88,9 @@ class FuzzyLexicon:
             self.states[key] = len(self.steps)
             self.keys.append(key)
             self.steps.append({})
-            self.weights.append(max([stem] + [w * (MISSPELLED if e else 1) for n, e in places if n in self.ends
-                                              for most, w in [self.ends[n]] if e <= most]))
+            ends = [(e, *self.ends[n]) for n, e in places if n in self.ends]
+            harmless = any(not e and not w for e, _, w in ends)
+            self.weights.append(max([stem] + [w * MISSPELLED[e] for e, most, w in ends if e <= most and not harmless]))
         return self.states[key]
 
     def _step(self, state: int, letter: str) -> int:
@@ -144,7 +149,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     The sample is the labels first in hash order, so that reruns agree; it is
     drawn from the labels alone and then sent to the texts, which stay where
     they are.  Equal texts count once.  Rows without a text or label take no
-    part; without toxic texts the lexicon is empty.
+    part; without toxic texts the lexicon is empty.  Words of clean texts that
+    could pass for a misspelled term are in the lexicon with weight 0.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     place = F.xxhash64("id")
@@ -173,8 +179,20 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         for n in range(min(STEMS), len(term)):
             longer[term[:n]] = max(longer.get(term[:n], 0), bad)
     kept = {t: p for t, (bad, p) in found.items() if longer.get(t, 0) < 0.95 * bad}
-    return [Term(t.rstrip("$"), t.endswith("$"), p) for t, p in sorted(kept.items())
-            if not any(t[:n] in kept for n in range(min(STEMS), len(t)))]
+    marking = [Term(t.rstrip("$"), t.endswith("$"), p) for t, p in sorted(kept.items())
+               if not any(t[:n] in kept for n in range(min(STEMS), len(t)))]
+    return marking + _harmless(sample.where("toxic = 0").select(F.explode(words).alias("word")), marking)
+
+
+def _harmless(words: DataFrame, terms: list[Term]) -> list[Term]:
+    """The given words that the terms would match by misspelling alone."""
+    def near(batches):
+        lexicon = FuzzyLexicon(terms)
+        for batch in batches:
+            yield batch.filter(pa.array([lexicon.weight(w) > 0 for w in batch.column("word").to_pylist()], pa.bool_()))
+    exact = {t.text for t in terms if t.whole}
+    found = {r.word for r in words.distinct().mapInArrow(near, "word string").collect()} - exact
+    return [Term(w, True, 0.0) for w in sorted(found)]
 
 
 def _score(terms: list[Term]):
