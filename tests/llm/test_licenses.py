@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tidewater.llm.licenses import BASE_PHRASES, OTHER_PHRASES, license_report
+from tidewater.llm.licenses import BASE_PHRASES, OTHER_PHRASES, WORDINGS, license_report
 
 
 def direct(text):
@@ -30,3 +30,16 @@ def test_matches_direct_search(documents):
 def test_empty_and_repeated_rows(documents):
     assert license_report(documents([])).count() == 0
     assert [r.n_base for r in license_report(documents([(1, "mit license")] * 3)).collect()] == [1, 1, 1]
+
+
+def test_terms_without_the_name_of_their_licence(documents):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer."""
+    texts = [f"some words first {mit}, and more", bsd, mit.replace("free of charge", "for a fee"), f"{bsd} {mit}",
+             " ".join(sorted(mit.split())), "Permission is hereby granted, free of charge, to park here.", *(w.text for w in WORDINGS)]
+    got = {r.doc: (r.labels, r.n_base) for r in license_report(documents([*enumerate(texts)] + [(i, "plain") for i in range(100, 200)])).collect()}
+    assert [got[i] for i in range(len(texts))] == [(x, 0) for x in ["mit", "bsd", "", "bsd,mit", "", "", *(w.label for w in WORDINGS)]]
