@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 from tidewater.llm.pieces import decode
 
@@ -30,3 +32,28 @@ def test_runs_end_to_end(spark, data_dir):
     out = corpus_pipeline.run(spark, str(data_dir / "sf0.001"))
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "n_pieces", "piece_ids"]
     assert out.count() > 50 and decode(out).where("decoded != text").count() == 0
+
+
+COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
+
+def test_rows_without_an_id_or_with_the_same_one_are_documents_like_others(spark, scratch_dir):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
+    rows = [(None, text(i)) for i in range(20)] + [(7, text(i)) for i in range(20, 26)] + [(8, text(0)), (9, text(20)), (7, None)]
+    spark.createDataFrame([(d, t, "en", "s", len(t or "")) for d, t in rows], COLUMNS).write.parquet(f"{scratch_dir}/documents.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    single = stages["near_duplicates"](spark, docs, scratch_dir)
+    assert Counter(r.text for r in single.collect()) == Counter({t for _, t in rows})
+    assert Counter(r.text for r in stages["repeated_passages"](spark, docs, scratch_dir).collect()).total() == len(rows)
+    # One source alone gives 150% of its words: every text once or twice.
+    mixed = Counter((r.doc_id, r.text) for r in stages["source_mix"](spark, docs, scratch_dir).collect() if r.text)
+    given = Counter((d, t) for d, t in rows if t)
+    assert set(mixed) == set(given) and all(given[k] <= n <= 2 * given[k] for k, n in mixed.items())
+    assert abs(mixed.total() - 1.5 * given.total()) <= 1
+
+
+def test_empty_table(spark, scratch_dir):
+    spark.createDataFrame([], COLUMNS).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0

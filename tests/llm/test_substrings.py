@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from tidewater.llm.substrings import remove_repeats
+import numpy as np
+import pyarrow as pa
+
+from tidewater.llm.substrings import _hash_windows, _unpack, document_repeats, remove_repeats
 
 
 def direct(rows, window):
@@ -47,3 +51,22 @@ def test_rows_without_an_id_and_repeated_rows_stay(documents):
     rows = [(None, "a b c"), (1, "a b c"), (2, "a b c"), (2, "a b c")]
     got = sorted(((r.doc_id or 0, r.n_removed) for r in remove_repeats(documents(rows), window=2).collect()))
     assert got == [(0, 0), (1, 0), (2, 3), (2, 3)]
+
+
+def test_a_passage_in_every_document_does_not_fill_one_range():
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [f"{passage} own{i}".encode() for i in range(4000)]
+    sent = list(_hash_windows(13, 50)(iter([pa.RecordBatch.from_pydict({"doc": list(range(4000)), "text": pa.array(texts).cast(pa.string())})])))
+    held = np.zeros(50, int)
+    for r in pa.Table.from_batches(sent).to_pylist():
+        held[r["bucket"]] += len(_unpack(r["docs"]))
+    assert held.sum() == 4000 * 19 and held.max() < 2 * held.mean()
+
+
+def test_documents_report(spark, scratch_dir):
+    long = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, f"a  {long}"), (2, f"{long} é"), (3, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted(map(tuple, document_repeats(spark, scratch_dir).collect())) == [
+        (1, 21, 0, digest(f"a {long}")), (2, 21, 20, digest("é")), (3, 0, 0, digest(""))]

@@ -20,6 +20,8 @@ from tidewater.sources.tables import read_table
 
 #: Neighbours kept of each row.
 DEGREE = 40
+#: Best rows that a query's walk keeps; more of them lead out of dead ends.
+WALK = 120
 #: Rows of a random starting group, and how many such groups a row joins.
 GROUP, STARTS = 1024, 3
 #: A round that changes under this share of neighbours is the last.
@@ -149,12 +151,12 @@ def search(queries: DataFrame, rows: DataFrame, graph: DataFrame, k: int) -> Dat
         _score(width), "query bigint, id bigint, score double")
     fresh = asked.join(graph, F.col("query") == F.col("id")).select("query", F.explode("near").alias("id"))
     new = lambda pairs: scored(pairs).withColumn("seen", F.lit(False))
-    found = stored(best(new(fresh), DEGREE), "walk")
+    found = stored(best(new(fresh), max(WALK, k)), "walk")
     while not found.where("not seen").isEmpty():
         around = found.where("not seen").join(graph, "id").select("query", F.explode("near").alias("id")).distinct()
         fresh = around.join(found.select("query", "id"), ["query", "id"], "left_anti")
         known = found.select("query", "id", "score", F.lit(True).alias("seen"))
-        found = stored(best(known.unionByName(new(fresh)), DEGREE), "walk")
+        found = stored(best(known.unionByName(new(fresh)), max(WALK, k)), "walk")
     return found.where(F.col("rank") <= k).select("query", "rank", "id", "score")
 
 

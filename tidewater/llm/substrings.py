@@ -7,9 +7,13 @@ maximal removal intervals.
 
 The windows of a corpus outnumber its words' documents by hundreds, so they
 travel packed: a task sends one row per hash range with its window hashes,
-documents and places as byte planes.  Copies met within a task are settled
-there, so a passage that a third of all documents share reaches its hash
-range once per task, not once per document.
+documents and places as byte planes.  Copies met within a slice of texts are
+settled there and go straight to the block of their document, so a passage
+that a third of all documents share reaches its hash range once per slice, not
+once per document.
+
+Ranges come from a second hash.  Windows are equal when both agree, and there
+are more ranges in a larger corpus, so chance matches stay below one.
 """
 
 from __future__ import annotations
@@ -27,9 +31,10 @@ from tidewater.sources.tables import read_table
 #: Shortest repeated passage, in words.
 WINDOW = 13
 #: Text bytes whose windows one hash range holds, which bounds a task's memory.
-RANGE_BYTES = 16_000_000
+RANGE_BYTES = 4_000_000
+_RANGE_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
-_PACKED = "bucket int, hashes binary, docs binary, places binary, known_docs binary, known_places binary"
+_PACKED = "bucket int, hashes binary, docs binary, places binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -58,52 +63,59 @@ def _smallest_holder(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return holder
 
 
+def _deal(numbers: np.ndarray, count: int):
+    """The rows of each number below ``count`` that occurs."""
+    order = np.argsort(numbers, kind="stable")
+    cuts = np.searchsorted(numbers[order], np.arange(count + 1))
+    return [(int(n), order[cuts[n]:cuts[n + 1]]) for n in np.flatnonzero(np.diff(cuts))]
+
+
+def _block(docs: np.ndarray, blocks: int) -> np.ndarray:
+    return (mix(docs.astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+
+
 def _hash_windows(window: int, buckets: int):
+    """Windows by hash range; those known to repeat have no hashes and go by the block of their document."""
+    def rows(parts, docs, places, hashes=None):
+        return pa.RecordBatch.from_arrays(
+            [pa.array([n for n, _ in parts], pa.int32()), pa.array([None if hashes is None else hashes[p].tobytes() for _, p in parts], pa.binary())]
+            + [pa.array([_pack(x[p]) for _, p in parts], pa.binary()) for x in (docs, places)], names=["bucket", "hashes", "docs", "places"])
+
     def hash_batches(batches):
         for piece, texts in text_slices(batches):
             codes, begins = word_codes(texts)
             counts = np.diff(begins)
-            docs = np.repeat(np.asarray(piece.column("doc"), np.int64), counts)
-            places = np.arange(len(codes)) - np.repeat(begins[:-1], counts)
             hashes = runs(codes, window)
-            if not len(hashes):
-                continue
-            whole = (places[:len(hashes)] + window <= np.repeat(counts, counts)[:len(hashes)])
-            hashes, docs, places = hashes[whole], docs[:len(whole)][whole], places[:len(whole)][whole]
-            if not len(hashes):
+            ids = np.repeat(np.asarray(piece.column("doc"), np.int64), counts)[:len(hashes)]
+            places = (np.arange(len(codes)) - np.repeat(begins[:-1], counts))[:len(hashes)]
+            whole = np.flatnonzero(places + window <= np.repeat(counts, counts)[:len(hashes)])
+            if not len(whole):
                 continue
-            open_ = docs == _smallest_holder(hashes, docs)
-            bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(cuts)):
-                part = order[cuts[b]:cuts[b + 1]]
-                ask, known = part[open_[part]], part[~open_[part]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(b)], pa.int32())] + [pa.array([x], pa.binary()) for x in (
-                        hashes[ask].tobytes(), _pack(docs[ask]), _pack(places[ask]),
-                        _pack(docs[known]), _pack(places[known]))],
-                    names=["bucket", "hashes", "docs", "places", "known_docs", "known_places"])
+            bucket = (runs(codes, window, _RANGE_BASE)[whole] % np.uint64(buckets)).astype(np.int64)
+            hashes, docs, places = hashes[whole], ids[whole], places[whole]
+            first = docs == _smallest_holder(hashes, docs)
+            yield rows(_deal(bucket[first], buckets), docs[first], places[first], hashes[first])
+            if not first.all():
+                docs, places = docs[~first], places[~first]
+                yield rows(_deal(_block(docs, buckets), buckets), docs, places)
     return hash_batches
 
 
 def _settle_windows(blocks: int):
     """Windows of one hash range: keep those that a smaller document holds too, by block of documents."""
     def settle(table: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
-        docs, places = _unpack_all(table["docs"]), _unpack_all(table["places"])
+        asked, known = table.filter(table["hashes"].is_valid()), table.filter(table["hashes"].is_null())
+        hashes = np.frombuffer(b"".join(asked["hashes"].to_pylist()), np.uint64)
+        docs, places = _unpack_all(asked["docs"]), _unpack_all(asked["places"])
         if len(hashes):
             again = docs > _smallest_holder(hashes, docs)
             docs, places = docs[again], places[again]
-        docs = np.concatenate([docs, _unpack_all(table["known_docs"])])
-        places = np.concatenate([places, _unpack_all(table["known_places"])])
-        block = (mix(docs.astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
-        order = np.lexsort((places, docs, block))
-        cuts = np.searchsorted(block[order], np.arange(blocks + 1))
-        parts = [(int(b), order[cuts[b]:cuts[b + 1]]) for b in np.flatnonzero(np.diff(cuts))]
-        return pa.table({"block": pa.array([b for b, _ in parts], pa.int32()),
-                         "docs": pa.array([_pack(docs[p]) for _, p in parts], pa.binary()),
-                         "places": pa.array([_pack(places[p]) for _, p in parts], pa.binary())})
+        order = np.lexsort((places, docs))
+        docs, places = docs[order], places[order]
+        parts = _deal(_block(docs, blocks), blocks)
+        return pa.table({"block": pa.array([b for b, _ in parts] + known["bucket"].to_pylist(), pa.int32()),
+                         "docs": pa.array([_pack(docs[p]) for _, p in parts] + known["docs"].to_pylist(), pa.binary()),
+                         "places": pa.array([_pack(places[p]) for _, p in parts] + known["places"].to_pylist(), pa.binary())})
     return settle
 
 

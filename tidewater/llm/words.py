@@ -67,12 +67,12 @@ def word_codes(texts: list[bytes | None], lower: bool = False) -> tuple[np.ndarr
     return np.concatenate(codes), np.searchsorted(np.concatenate(starts), begins)
 
 
-def runs(codes: np.ndarray, length: int) -> np.ndarray:
-    """Rabin-Karp hashes of every run of ``length`` consecutive codes."""
+def runs(codes: np.ndarray, length: int, base: np.uint64 = _ODD) -> np.ndarray:
+    """Rabin-Karp hashes of every run of ``length`` consecutive codes, independent for different bases."""
     count = max(0, len(codes) - length + 1)
     hashed = np.zeros(count, np.uint64)
     for i in range(length):
-        hashed = hashed * _ODD + codes[i:i + count]
+        hashed = hashed * base + codes[i:i + count]
     return mix(hashed)
 
 
