@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 from decimal import Decimal
 
 from tidewater.sinks.search import bulk_body, index_documents
@@ -77,3 +78,15 @@ def test_staged_csv_and_json_round_trip(spark, scratch_dir):
         back = read_staged(spark, ref)
         assert back.schema == df.schema and sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
         assert stage(df, scratch_dir, "run-1", "step-a", fmt).uri != ref.uri
+
+
+def test_requests_of_a_task_overlap(spark):
+    def slow(request):
+        time.sleep(0.2)
+        return 200, str(request["id"])
+    requests = spark.range(24).coalesce(1)
+    fetch_responses(requests.limit(1), slow).collect()
+    began = time.time()
+    got = fetch_responses(requests, slow, concurrency=12).collect()
+    assert [(r["id"], r["body"]) for r in got] == [(i, str(i)) for i in range(24)]
+    assert time.time() - began < 24 * 0.2 / 2

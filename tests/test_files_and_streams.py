@@ -145,3 +145,23 @@ def test_compacting_every_few_batches_gives_the_same_table(spark, scratch_dir):
         results.append(sorted(map(tuple, out["target"].collect()), key=repr))
     assert results[0] == results[1]
     assert len(results[0]) == 4
+
+
+def test_a_late_or_tied_file_merges_in_its_place(spark, scratch_dir):
+    root, header = f"{scratch_dir}/landing", "order_id,customer_id,purchase_date,amount\n"
+    customers = spark.createDataFrame(CUSTOMERS, "customer_id string, customer_name string, type string")
+    target = spark.createDataFrame([], TARGET_SCHEMA)
+    run = lambda: run_orders_stream(spark, root, customers, target, f"{scratch_dir}/state", f"{scratch_dir}/ckpt")["target"]
+    noon = dt.datetime(2021, 1, 3, 12)
+    land(root, "b.csv", header + "O1,C2,1/3/2021,500\n", noon)
+    run()
+    land(root, "a.csv", header + "O1,C1,1/1/2021,200\n", noon)
+    land(root, "c.csv", header + "O2,C1,1/1/2021,300\n", noon)
+    rows = {r["order_id"]: tuple(r)[1:] for r in run().collect()}
+    # As if a.csv had come first: it inserts the order, b.csv then changes its customer.
+    assert rows["O1"] == ("C2", "Bo", dt.date(2021, 1, 1), Decimal("200.00"), "retail") and len(rows) == 2
+    for n in range(3):
+        land(root, f"d{n}.csv", header + f"O{n + 5},C1,1/1/2021,300\n", noon + dt.timedelta(days=n + 1))
+    run_orders_stream(spark, root, customers, target, f"{scratch_dir}/state", f"{scratch_dir}/ckpt", files_per_batch=1)
+    # Of the three versions this run wrote, the first is gone.
+    assert len([v for v in os.listdir(f"{scratch_dir}/state/target") if v.startswith("v=")]) == 2 + 2

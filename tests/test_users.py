@@ -46,6 +46,8 @@ CASES = [
     (11, 200, body(user(first=""), user(first="Second")), None),
     (12, 200, body(user())[:-1] + "} trailing", "malformed"),
     (13, 200, '[{"results": []}]', "malformed"),
+    (15, 200, body(user()) + ",1]", "malformed"),
+    (16, 200, body(user()) + ',"end"] junk', "malformed"),
     (14, 200, body(user(first="André")).replace("é", "\\u00e9"), None),
 ]
 

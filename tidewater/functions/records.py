@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -70,9 +71,11 @@ def parse_user_responses(df: DataFrame, body: str = "body", status: str = "statu
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(body)
-    # Parsed as the first of two elements, so that text after the object is noticed.
-    doc = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    # Parsed as the first of two elements, the second a mark that no body can hold, so that text after the object is noticed.
+    mark = uuid.uuid4().hex
+    doc = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))
     is_object = ((F.size(F.try_variant_get(doc, "$", "array<variant>")) == 2)
+                 & F.coalesce(F.try_variant_get(doc, "$[1]", "string") == mark, F.lit(False))
                  & text.rlike("^" + _JSON_WS + "\\{"))
     results = F.try_variant_get(doc, "$[0].results", "array<variant>")
     first = F.try_variant_get(doc, "$[0].results[0]", "variant")

@@ -28,7 +28,7 @@ from tidewater.operators.enrich import enrich_orders
 from tidewater.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_dimension
 from tidewater.operators.merge import merge_changes
 from tidewater.operators.relational import filter_min_amount
-from tidewater.session import materialize_table, workspace
+from tidewater.session import materialize_table, run_storage, workspace
 from tidewater.sinks.tables import append_columns, materialize, replace_table, write_table
 
 log = logging.getLogger(__name__)
@@ -357,37 +357,45 @@ def file_checks_job(spark: SparkSession, folder: str) -> DataFrame:
 def merged_target_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report table after merging every accepted landed file (update mode)."""
     raw, customers, target = feed_tables(spark, folder)
-    out = workspace(spark, "orders-merge")
-    return write_table(replay_merges(raw, customers, target), f"{out}/reporting_table")
+    with run_storage(spark) as run:
+        out = run.keep(workspace(spark, "orders-merge"))
+        return write_table(replay_merges(raw, customers, target), f"{out}/reporting_table")
 
 
 def merged_target_ignore_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report table after merging every accepted file in ``ignore`` mode."""
     raw, customers, target = feed_tables(spark, folder)
-    out = workspace(spark, "orders-merge-ignore")
-    return write_table(replay_merges(raw, customers, target, mode="ignore"), f"{out}/reporting_table")
+    with run_storage(spark) as run:
+        out = run.keep(workspace(spark, "orders-merge-ignore"))
+        return write_table(replay_merges(raw, customers, target, mode="ignore"), f"{out}/reporting_table")
 
 
 def merged_target_narrow_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report table after merging every accepted file, new orders
     inserting only customer id and name."""
     raw, customers, target = feed_tables(spark, folder)
-    out = workspace(spark, "orders-merge-narrow")
-    return write_table(replay_merges(raw, customers, target, narrow_insert=True),
-                       f"{out}/reporting_table")
+    with run_storage(spark) as run:
+        out = run.keep(workspace(spark, "orders-merge-narrow"))
+        return write_table(replay_merges(raw, customers, target, narrow_insert=True), f"{out}/reporting_table")
 
 
 def orders_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole orders job over every landed file; returns the essential report."""
     raw, customers, target = feed_tables(spark, folder)
-    return run_orders_job(spark, raw, customers, target)["reporting_table_essential"]
+    with run_storage(spark) as run:
+        out = workspace(spark, "orders")
+        run.keep(f"{out}/reporting_table_essential")
+        return run_orders_job(spark, raw, customers, target, out)["reporting_table_essential"]
 
 
 def daily_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled run for the most recently landed file that passes
     validation, against the stored report table."""
     raw, customers, target = feed_tables(spark, folder)
-    return run_daily_file(spark, raw, customers, target, latest_accepted_file(raw, customers))
+    with run_storage(spark) as run:
+        out = workspace(spark, "orders-daily")
+        run.keep(f"{out}/reporting_table_essential")
+        return run_daily_file(spark, raw, customers, target, latest_accepted_file(raw, customers), out)
 
 
 def enrich_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,7 +417,10 @@ def preview_job(spark: SparkSession, folder: str) -> DataFrame:
 def report_rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
     """The essential report rebuilt from the stored report table alone."""
     _, _, target = feed_tables(spark, folder)
-    return rebuild_report(spark, target.select(*TARGET_COLUMNS), workspace(spark, "report-rebuild"))
+    with run_storage(spark) as run:
+        out = workspace(spark, "report-rebuild")
+        run.keep(f"{out}/reporting_table_essential")
+        return rebuild_report(spark, target.select(*TARGET_COLUMNS), out)
 
 
 def customer_totals_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.enrich import enrich_orders
 from tidewater.operators.relational import lowercase_columns
-from tidewater.plans.orders import parse_feed
 from tidewater.session import workspace
 from tidewater.sinks.tables import write_table
 from tidewater.sources.tables import read_table
@@ -48,22 +48,31 @@ def run_statements(spark: SparkSession, statements: Sequence[str],
         spark.sql(statement, args=dict(values or {}))
 
 
-#: Orders above a minimum amount with a valid or missing date.
-FILTER_ORDERS_SQL = "SELECT * FROM {orders} WHERE amount > :min_amount AND NOT bad_date"
-#: Filtered orders joined to their customers, with the six merge columns.
-JOIN_CUSTOMERS_SQL = """
-SELECT customer_id, buyer.customer_name, sale.order_id, sale.purchase_date,
-       CAST(sale.amount AS DECIMAL(18,2)) AS amount, buyer.type
-FROM {customers} AS buyer INNER JOIN {filtered} AS sale USING (customer_id)
+#: What each customer bought in each month of a period.
+MONTHLY_SPENDING_SQL = """
+SELECT customer_id, trunc(purchase_date, 'MONTH') AS month, count(*) AS orders, sum(amount) AS spent
+FROM {report}
+WHERE customer_id IS NOT NULL AND purchase_date >= :first_day AND purchase_date < :end_day
+GROUP BY ALL
 """
+#: Customers who bought in enough of those months.
+REGULAR_BUYERS_SQL = """
+SELECT customer_id, count(*) AS months, sum(orders) AS orders, sum(spent) AS spent, min(month) AS first_month
+FROM {monthly}
+GROUP BY customer_id
+HAVING count(*) >= :least_months
+"""
+
+
+def regular_customers(spark: SparkSession, report: DataFrame, first_day: date, end_day: date, least_months: int) -> DataFrame:
+    """Customers who bought in at least ``least_months`` months of a period, as two nested SQL templates."""
+    monthly = sql_transform(spark, MONTHLY_SPENDING_SQL, {"report": report}, {"first_day": first_day, "end_day": end_day})
+    return sql_transform(spark, REGULAR_BUYERS_SQL, {"monthly": monthly}, {"least_months": least_months})
 
 
-def templated_orders_join(spark: SparkSession, folder: str) -> DataFrame:
-    """The filter and join steps of the orders job as two nested SQL templates."""
-    feed = parse_feed(read_table(spark, folder, "order_feed"))
-    customers = read_table(spark, folder, "customer_master")
-    filtered = sql_transform(spark, FILTER_ORDERS_SQL, {"orders": feed}, {"min_amount": 150})
-    return sql_transform(spark, JOIN_CUSTOMERS_SQL, {"filtered": filtered, "customers": customers})
+def regular_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who bought in at least three months of 2022, for the loyalty mailing."""
+    return regular_customers(spark, read_table(spark, folder, "report_snapshot"), date(2022, 1, 1), date(2023, 1, 1), 3)
 
 
 def report_frame_function(df: DataFrame) -> DataFrame:

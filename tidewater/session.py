@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -62,9 +65,79 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+class RunStorage:
+    """The folders and temporary views that a run made for itself."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: list[str] = []
+        self.views: list[str] = []
+        self.kept: list[str] = []
+
+    def keep(self, path: str) -> str:
+        """Leave ``path``, a folder of this run or one inside it, when the run closes."""
+        self.kept.append(path.rstrip("/"))
+        return path
+
+    def close(self) -> None:
+        """Delete what the run made, except what it keeps."""
+        for name in self.views:
+            self.spark.catalog.dropTempView(name)
+        for folder in self.folders:
+            self._remove(folder)
+        self.folders, self.views = [], []
+
+    def _remove(self, folder: str) -> None:
+        if folder in self.kept:
+            return
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if any(kept.startswith(f"{folder}/") for kept in self.kept):
+            for inside in files.listStatus(path):
+                self._remove(f"{folder}/{inside.getPath().getName()}")
+        else:
+            files.delete(path, True)
+
+
+_OPEN_RUN: ContextVar[RunStorage | None] = ContextVar("open_run", default=None)
+
+
+@contextmanager
+def run_storage(spark: SparkSession) -> Iterator[RunStorage]:
+    """Collect every workspace and temporary table made inside the ``with``
+    block and delete them at its end, also after an error.
+
+    Tables returned from the block must be stored in a folder given to
+    :meth:`RunStorage.keep`, or outside the run's own folders.  Runs nest: an
+    inner run's kept folders belong to the outer one.
+    """
+    outer, run = _OPEN_RUN.get(), RunStorage(spark)
+    token = _OPEN_RUN.set(run)
+    try:
+        yield run
+        if outer:
+            outer.folders += run.kept
+    except BaseException:
+        run.kept = []
+        raise
+    finally:
+        _OPEN_RUN.reset(token)
+        run.close()
+
+
 def workspace(spark: SparkSession, label: str) -> str:
-    """A new, unique folder for one run of a job, under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/tidewater/{label}-{uuid.uuid4().hex}"
+    """A new, unique folder under the checkpoint root, deleted with the open run if there is one."""
+    folder = f"{checkpoint_root(spark)}/tidewater/{label}-{uuid.uuid4().hex}"
+    if run := _OPEN_RUN.get():
+        run.folders.append(folder)
+    return folder
+
+
+def temporary_view(df, name: str) -> None:
+    """Register ``df`` as a temporary view, dropped with the open run if there is one."""
+    df.createOrReplaceTempView(name)
+    if run := _OPEN_RUN.get():
+        run.views.append(name)
 
 
 def materialize_table(df, label: str):

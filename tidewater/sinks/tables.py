@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from tidewater.session import temporary_view
+
 log = logging.getLogger(__name__)
 
 
@@ -88,17 +90,12 @@ def check_not_null(df: DataFrame, columns: Sequence[str]) -> None:
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as a temporary table of the session."""
-    df.createOrReplaceTempView(name)
+    """Register ``df`` as a temporary table, dropped when the open run closes
+    (see :func:`tidewater.session.run_storage`)."""
+    temporary_view(df, name)
     return df
 
 
-def drop_temporary(spark: SparkSession, names: Sequence[str]) -> None:
-    """Drop temporary tables made during a run."""
-    for name in names:
-        spark.catalog.dropTempView(name)
-
-
 def bulk_load_csv(spark: SparkSession, csv_path: str, table_path: str, schema: StructType | str,
                   not_null: Sequence[str] = ()) -> DataFrame:
     """Append a headerless CSV folder to the table at ``table_path`` by column

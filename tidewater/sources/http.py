@@ -16,6 +16,7 @@ from __future__ import annotations
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,25 +40,28 @@ class UrlTransport:
 
 
 def fetch_responses(requests: DataFrame, transport: Transport, max_attempts: int = 3,
-                    backoff_seconds: float = 0.5) -> DataFrame:
-    """Every request row with the ``status`` and ``body`` of its response."""
+                    backoff_seconds: float = 0.5, concurrency: int = 8) -> DataFrame:
+    """Every request row with the ``status`` and ``body`` of its response.
+
+    A task keeps up to ``concurrency`` requests under way, since it mostly
+    waits; the transport must allow calls from several threads."""
     schema = requests.schema.simpleString()[len("struct<"):-1]
     out_schema = f"{schema}, status int, body string"
 
+    def send(request: dict) -> tuple:
+        for attempt in range(1, max_attempts + 1):
+            try:
+                status, body = transport(request)
+                return int(status), body
+            except OSError:
+                if attempt == max_attempts:
+                    raise
+                time.sleep(backoff_seconds * attempt)
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            statuses, bodies = [], []
-            for request in pdf.to_dict("records"):
-                for attempt in range(1, max_attempts + 1):
-                    try:
-                        status, body = transport(request)
-                        break
-                    except OSError:
-                        if attempt == max_attempts:
-                            raise
-                        time.sleep(backoff_seconds * attempt)
-                statuses.append(int(status))
-                bodies.append(body)
-            yield pdf.assign(status=pd.Series(statuses, dtype="int32"), body=bodies)
+        with ThreadPoolExecutor(concurrency) as pool:
+            for pdf in batches:
+                answers = list(pool.map(send, pdf.to_dict("records")))
+                yield pdf.assign(status=pd.Series([a[0] for a in answers], index=pdf.index, dtype="int32"), body=[a[1] for a in answers])
 
     return requests.mapInPandas(fetch, out_schema)
