@@ -8,7 +8,7 @@ import os
 from decimal import Decimal
 
 from tidewater.plans.orders import TARGET_SCHEMA, load_order_feed
-from tidewater.sources.order_files import read_order_files
+from tidewater.sources.order_files import load_order_files_by_header, read_order_files
 from tidewater.streaming.orders import run_orders_stream
 from tidewater.streaming.users import run_user_stream
 
@@ -165,3 +165,18 @@ def test_a_late_or_tied_file_merges_in_its_place(spark, scratch_dir):
     run_orders_stream(spark, root, customers, target, f"{scratch_dir}/state", f"{scratch_dir}/ckpt", files_per_batch=1)
     # Of the three versions this run wrote, the first is gone.
     assert len([v for v in os.listdir(f"{scratch_dir}/state/target") if v.startswith("v=")]) == 2 + 2
+
+
+def test_columns_are_taken_by_name(spark, scratch_dir):
+    root, when = f"{scratch_dir}/landing", dt.datetime(2021, 1, 3)
+    land(root, "x/plain.csv", "order_id,customer_id,purchase_date,amount\nO1, C1,1/2/2021,\norder_id,customer_id,purchase_date,amount\n", when)
+    land(root, "x/turned.csv", 'AMOUNT,Client,purchase_date,order_id\n"1,250",C2,1/3/2021,O2\n', when)
+    land(root, "price.csv", "order_id,customer_id,purchase_date,price\nO3,C1,1/2/2021,5\n", when)
+    land(root, "twice.csv", "order_id,customer_id,client,purchase_date,total\nO4,C1,C1,1/2/2021,5\n", when)
+    land(root, "empty.csv", "total,order_id,customer_id,purchase_date\n", when)
+    found = load_order_files_by_header(spark, root, f"{scratch_dir}/out")
+    assert sorted(map(tuple, found["orders"].collect())) == [
+        ("x/plain.csv", "O1", " C1", "1/2/2021", None), ("x/plain.csv", "order_id", "customer_id", "purchase_date", "amount"),
+        ("x/turned.csv", "O2", "C2", "1/3/2021", "1,250")]
+    assert dict(map(tuple, found["refused"].collect())) == {
+        "price.csv": "unknown column price; missing column amount", "twice.csv": "repeated column customer_id"}
