@@ -398,6 +398,19 @@ def daily_run_job(spark: SparkSession, folder: str) -> DataFrame:
         return run_daily_file(spark, raw, customers, target, latest_accepted_file(raw, customers), out)
 
 
+def daily_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The report table, partitioned by order id, after merging the most
+    recently landed file that passes validation; the other partitions stay as they are."""
+    from tidewater.sinks.partitioned import upsert_partitioned, write_partitioned
+    raw, customers, target = feed_tables(spark, folder)
+    with run_storage(spark) as run:
+        out = run.keep(workspace(spark, "orders-partitioned"))
+        write_partitioned(target.select(*TARGET_COLUMNS), out, "order_id")
+        latest = raw.where(F.col("feed_file") == latest_accepted_file(raw, customers))
+        source = join_orders_customers(filter_min_amount(parse_feed(latest), MIN_AMOUNT), customers, keep=())
+        return upsert_partitioned(spark, out, source, "order_id", UPDATE_COLUMNS)
+
+
 def enrich_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report table with date, year, yearly mean and big-spender total."""
     _, _, target = feed_tables(spark, folder)

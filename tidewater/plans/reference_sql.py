@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FRAGMENTS = ("accepted_changes", "essential_report", "parsed_users")
+_FRAGMENTS = ("daily_merge", "accepted_changes", "essential_report", "parsed_users")
 
 
 def _read(name: str) -> str:
