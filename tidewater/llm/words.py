@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: ASCII white space, the only separator of words.
 SPACE_BYTES = b" \t\n\r\x0b\x0c"
@@ -77,17 +78,17 @@ def runs(codes: np.ndarray, length: int, base: np.uint64 = _ODD) -> np.ndarray:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                most: int = 4_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+                most: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Cut Arrow batches into pieces of about ``most`` bytes of text (at least
     one row each), each with its texts as UTF-8."""
     for batch in batches:
-        texts = texts_of(batch.column(column))
-        sizes = np.cumsum([len(t or b"") for t in texts])
+        texts = batch.column(column)
+        sizes = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0), np.int64))
         at = 0
         while at < len(texts):
             done = sizes[at - 1] if at else 0
             end = max(at + 1, int(np.searchsorted(sizes, done + most, "right")))
-            yield batch.slice(at, end - at), texts[at:end]
+            yield batch.slice(at, end - at), texts_of(texts.slice(at, end - at))
             at = end
 
 
