@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from math import comb
 
 from tidewater.llm.components import components
-from tidewater.llm.minhash import near_duplicates
+from tidewater.llm.minhash import MATCHES, POSTED, SHARED, SIGNATURE, near_duplicates
 
 
 def direct(rows, words, similarity=0.8):
@@ -58,3 +59,9 @@ def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (140, 129)]
     got = {r.node: r.root for r in components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 130)} | {140: 100}
+
+
+def test_links_at_the_threshold_are_hardly_ever_missed():
+    """Chance that two sets of similarity 0.8 agree in too few coordinates to be compared."""
+    below = lambda n, least: sum(comb(n, i) * 0.8 ** i * 0.2 ** (n - i) for i in range(least))
+    assert below(POSTED, SHARED) + below(SIGNATURE, MATCHES) < 2e-8

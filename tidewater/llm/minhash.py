@@ -31,10 +31,10 @@ from tidewater.sources.tables import read_table
 
 #: Coordinates that may be posted; similar documents agree in at least SHARED of them.
 POSTED = 24
-#: Two sets of similarity 0.8 agree in fewer than 11 of 24 coordinates once in 30,000 cases.
-SHARED = 11
-#: Coordinates of the comparison signature, and how many must match at similarity 0.8 (four deviations below 102).
-SIGNATURE, MATCHES = 128, 84
+#: Two sets of similarity 0.8 agree in fewer than 7 of 24 coordinates once in 100 million cases.
+SHARED = 7
+#: Coordinates of the comparison signature, and how many must match at similarity 0.8; fewer do once in 30 billion cases.
+SIGNATURE, MATCHES = 128, 70
 #: Members of a posting list compared in one task; longer lists are cut into pairs of blocks.
 BLOCK = 2048
 #: Counters that rank coordinate values by how common they are; a fixed number.
