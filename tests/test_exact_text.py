@@ -25,6 +25,26 @@ def test_csv_keeps_backslashes_and_carriage_returns(spark, scratch_dir):
         assert sorted(map(tuple, read_csv(spark, path, df.schema).collect())) == rows
 
 
+def test_one_csv_file_is_read_by_several_tasks(spark, scratch_dir):
+    rows = [(f"line {i}\nnext \\n \\b", i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "value string, id int").coalesce(1)
+    path = write_csv(df, f"{scratch_dir}/large", header=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        back = read_csv(spark, path, df.schema, header=True)
+        assert back.rdd.getNumPartitions() > 3 and sorted(map(tuple, back.collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_csv_of_one_column(spark, scratch_dir):
+    values = ["", " ", "\t", None, "\\N", "\n", "a"]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    back = read_csv(spark, write_csv(df, f"{scratch_dir}/one"), df.schema)
+    assert sorted((r.value for r in back.collect()), key=repr) == sorted(values, key=repr)
+
+
 @pytest.mark.parametrize("folder", ["plain", "with space", "a+b%20c"])
 def test_file_names_are_kept(spark, scratch_dir, folder):
     names = ["a+b.txt", "a b.txt", "50%.txt", "é.txt", "sub/x+y z.txt"]
