@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.records import (USER_COLUMNS, USERS_SCHEMA, accepted_users, json_document,
                                          parse_user_responses)
+from tidewater.functions.scrub import scrub_responses
 from tidewater.session import workspace
 from tidewater.sinks.csv import read_csv, write_csv
 from tidewater.sinks.tables import bulk_load_csv, ensure_table, null_counts, write_table
@@ -147,3 +148,10 @@ def distinct_users(responses: DataFrame) -> DataFrame:
 def distinct_users_job(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct users among the stored responses."""
     return distinct_users(_responses(spark, folder))
+
+
+def scrubbed_responses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored responses without login secrets, written as a table that can
+    be kept for replays and shared."""
+    scrubbed = scrub_responses(_responses(spark, folder).select("request_id", "requested_at", "status", "body"))
+    return write_table(scrubbed, f"{workspace(spark, 'scrubbed-responses')}/api_responses")
