@@ -180,3 +180,22 @@ def test_columns_are_taken_by_name(spark, scratch_dir):
         ("x/turned.csv", "O2", "C2", "1/3/2021", "1,250")]
     assert dict(map(tuple, found["refused"].collect())) == {
         "price.csv": "unknown column price; missing column amount", "twice.csv": "repeated column customer_id"}
+
+
+def counted(spark, df):
+    """``df`` unchanged, and a counter of the rows read from it."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def pass_on(parts):
+        for part in parts:
+            seen.add(len(part))
+            yield part
+    return df.mapInPandas(pass_on, df.schema), seen
+
+
+def test_a_load_reads_the_landed_files_once(spark, scratch_dir):
+    raw = spark.createDataFrame([(f"f{i % 3}.csv", dt.datetime(2021, 1, 2), f"O{i}", "C1", "1/2/2021", "200" if i else "x") for i in range(30)],
+                                "feed_file string, landed_at timestamp_ntz, order_id string, customer_id string, purchase_date string, amount string")
+    raw, seen = counted(spark, raw)
+    out = load_order_feed(spark, raw, f"{scratch_dir}/out")
+    assert out["orders_loaded"].count() == 20 and seen.value == 30
