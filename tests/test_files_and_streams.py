@@ -199,3 +199,19 @@ def test_a_load_reads_the_landed_files_once(spark, scratch_dir):
     raw, seen = counted(spark, raw)
     out = load_order_feed(spark, raw, f"{scratch_dir}/out")
     assert out["orders_loaded"].count() == 20 and seen.value == 30
+
+
+def test_large_files_are_read_like_small_ones(spark, scratch_dir, monkeypatch):
+    from tidewater.sources import order_files
+    root, when = f"{scratch_dir}/landing", dt.datetime(2021, 1, 3)
+    land(root, "2021/01/a.csv", '﻿customer_id,order_id,purchase_date,total\r\n\r\nC1,"O ""1""",1/2/2021,5\r\n \t\nC2, O2 ,,\n', when)
+    land(root, "2021/02/b[1].csv", "order_id,customer_id,purchase_date,amount\nO3,C1\n" + "O4,C1,1/2/2021,7\n" * 50, when)
+    land(root, "2022/empty.csv", "", when)
+
+    def load(name):
+        orders = load_order_files_by_header(spark, root, f"{scratch_dir}/{name}")["orders"]
+        return sorted(map(tuple, orders.collect()), key=repr), sorted(map(tuple, read_order_files(spark, root).collect()), key=repr)
+    small = load("small")
+    monkeypatch.setattr(order_files, "WHOLE_BYTES", -1)
+    assert load("large") == small and len(small[0]) == len(small[1]) == 53
+    assert ("2021/01/a.csv", 'O "1"', "C1", "1/2/2021", "5") in small[0]
