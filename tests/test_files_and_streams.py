@@ -215,3 +215,15 @@ def test_large_files_are_read_like_small_ones(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(order_files, "WHOLE_BYTES", -1)
     assert load("large") == small and len(small[0]) == len(small[1]) == 53
     assert ("2021/01/a.csv", 'O "1"', "C1", "1/2/2021", "5") in small[0]
+
+
+def test_value_conflicts_parse_the_feed_once(spark):
+    from tidewater.plans.customer_reports import value_conflicts
+    when = dt.datetime(2021, 1, 2)
+    raw = spark.createDataFrame([(f"f{i}.csv", when, "O1", "C1", "1/2/2021", str(200 + i)) for i in range(5)],
+                                "feed_file string, landed_at timestamp_ntz, order_id string, customer_id string, purchase_date string, amount string")
+    checks = spark.createDataFrame([(f"f{i}.csv", when, True) for i in range(5)], "feed_file string, landed_at timestamp_ntz, accepted boolean")
+    target = spark.createDataFrame([("O1", "C1", "Ada", dt.date(2021, 1, 2), Decimal("200"), "retail")], TARGET_SCHEMA)
+    raw, seen = counted(spark, raw)
+    found = value_conflicts(raw, checks, target).collect()
+    assert [(r.feed_file, r.sent_amount) for r in found] == [("f4.csv", Decimal("204.00"))] and seen.value == 5
