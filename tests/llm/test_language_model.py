@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,25 @@ def test_beats_word_shares_on_held_out_texts(spark, data_dir):
     assert model > base
 
 
+def test_trains_on_every_piece_of_the_texts_learned_from():
+    path = language_model.default_pieces()
+    end = language_model._encoder(path)[2]
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice(["red", "Blue", "green", "unforeseeable"]) for _ in range(rng.randrange(900))) for _ in range(1500)] + ["", None]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts), "learn": [i % 5 != 0 for i in range(len(texts))]})
+    rows = pa.Table.from_batches(language_model._count(path)([batch])).to_pylist()
+    counts = Counter()
+    for r in rows:
+        if r["piece"] is not None:
+            counts[r["piece"]] += r["learned"]
+    runs = [r for r in rows if r["run"] is not None]
+    found = [language_model.run_windows(np.frombuffer(r["run"], np.int32), end) for r in runs]
+    assert len(runs) > 1 and [len(w) for w in found] == [r["n_windows"] for r in runs]
+    predicted = np.concatenate(found)[:, attention.SPAN + 1:]
+    assert Counter(predicted[predicted >= 0].tolist()) == counts
+    assert language_model.passes(10 ** 9) == 1 and language_model.passes(10) == language_model.ROUNDS
+
+
 def test_nothing_to_learn_from(documents):
     assert score_texts(documents([]), F.lit(False)).count() == 0
     row = score_texts(documents([(1, "a b")]), F.lit(True)).first()

@@ -83,6 +83,7 @@ def _tables(model: dict) -> dict[str, np.ndarray]:
 
 def _attend(model: dict, tables: dict, rows: np.ndarray) -> dict[str, np.ndarray]:
     """The hidden layer of every predicted piece, and what leads to it."""
+    rows = rows.astype(np.intp, copy=False)
     inputs, asked = rows[:, :-1], np.flatnonzero(rows[:, SPAN + 1:] >= 0)
     q, k, v = tables["query"][inputs[:, SPAN:]], tables["key"][inputs].transpose(0, 2, 1), tables["value"][inputs]
     weights = q @ k

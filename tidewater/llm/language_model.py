@@ -1,8 +1,8 @@
 """Scoring texts with a language model learned from the corpus itself.
 
 A small causal self-attention model (``attention``) predicts subword pieces.
-It is trained where the texts are: each round, tasks train on windows of their
-own and Spark averages the weights.  The base score, for comparison, comes from
+It is trained on every window of the texts learned from: each round, tasks
+train on windows of their own and Spark averages the weights.  The base score, for comparison, comes from
 the share of each word among all words of the texts learned from.
 
 Word counts are exact and never leave the cluster as a whole.  The most
@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +38,12 @@ _PATTERN = r" ?[^ ]{1,64}| "
 SLICE_BYTES = 4_000_000
 #: Words known to every task: the most frequent ones of up to LETTERS bytes.
 FREQUENT, LETTERS = 200_000, 40
-#: Of all windows one in EVERY is trained on, and LEAST more.
-EVERY, LEAST = 32, 40_000
+#: Every window is trained on once; a small corpus again, up to once a round, until LEAST windows were.
+LEAST = 250_000
 #: Windows that one task trains on between two averages, and how often weights are averaged.
-SHARE, ROUNDS = 20_000, 4
+SHARE, ROUNDS = 60_000, 4
+#: Whole texts are stored for training in runs of about so many pieces.
+RUN_PIECES = 50_000
 RATE = 0.01
 
 
@@ -85,29 +88,52 @@ class _Slice:
         return np.bincount(self.words[np.repeat(texts, self.sizes)], minlength=len(self.distinct))
 
 
-_COUNTS = ("words array<binary>, found array<bigint>, learned array<bigint>, pieces array<int>, piece_counts array<bigint>, "
-           "windows binary, n_windows bigint, texts bigint")
+#: Small rows of three kinds, told apart by what is not null: words, pieces and runs of texts to train on.
+_COUNTS = "word binary, found bigint, learned bigint, piece int, run binary, place bigint, n_windows bigint"
 
 
-def _count(path: str, every: int):
-    """Counts of each slice of texts, and the windows to train on."""
+def _rows(count: int, **columns) -> pa.RecordBatch:
+    """Rows of ``_COUNTS``, null in all other columns."""
+    kinds = {"word": pa.binary(), "piece": pa.int32(), "run": pa.binary()}
+    names = [field.split()[0] for field in _COUNTS.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(columns[n], kinds.get(n, pa.int64())) if n in columns else pa.nulls(count, kinds.get(n, pa.int64()))
+                                       for n in names], names=names)
+
+
+def _runs(s: _Slice, learn: np.ndarray) -> list[np.ndarray]:
+    """Pieces of the marked texts, cut between texts."""
+    sizes = np.diff(s.begins)[learn]
+    kept = s.pieces[np.repeat(learn, np.diff(s.begins))].astype(np.int32)
+    ends = np.cumsum(sizes)
+    return np.split(kept, ends[:-1][np.diff(ends // RUN_PIECES) > 0]) if len(kept) else []
+
+
+def _places(run: np.ndarray, end: int) -> np.ndarray:
+    """Places of all windows of a run of texts, each of which stands between two ``end``."""
+    return attention.window_places(np.append(np.flatnonzero(run == end)[::2], len(run)))
+
+
+def run_windows(run: np.ndarray, end: int) -> np.ndarray:
+    """All windows of a run of texts."""
+    return attention.windows(run, _places(run, end))
+
+
+def _count(path: str):
+    """Counts of each slice of texts, and the texts to train on as pieces."""
     def count(batches):
+        context = TaskContext.get()
+        place = (context.partitionId() if context else 0) << 32
         for part, texts in text_slices(batches, most=SLICE_BYTES):
             s, learn = _Slice(texts, path), np.asarray(part.column("learn").to_pylist(), bool)
+            yield _rows(len(s.distinct), word=s.distinct, found=s.word_counts(np.ones(len(texts), bool)), learned=s.word_counts(learn))
             inside = np.repeat(learn, np.diff(s.begins))
             inside[s.begins[:-1]] = False
             pieces = np.bincount(s.pieces[inside])
             used = np.flatnonzero(pieces)
-            places = attention.window_places(s.begins)
-            places = places[np.repeat(learn, -(-(np.diff(s.begins) - 1) // attention.SPAN))][len(s.pieces) % every::every]
-            windows = attention.windows(s.pieces, places).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([s.distinct], pa.list_(pa.binary()))]
-                + [pa.array([x], pa.list_(kind)) for x, kind in (
-                    (s.word_counts(np.ones(len(texts), bool)), pa.int64()), (s.word_counts(learn), pa.int64()),
-                    (used.astype(np.int32), pa.int32()), (pieces[used], pa.int64()))]
-                + [pa.array([windows.tobytes()], pa.binary()), pa.array([len(windows)]), pa.array([int(learn.sum())])],
-                names=["words", "found", "learned", "pieces", "piece_counts", "windows", "n_windows", "texts"])
+            yield _rows(len(used), piece=used.astype(np.int32), learned=pieces[used])
+            for run in _runs(s, learn):
+                yield _rows(1, run=[run.tobytes()], place=[place], n_windows=[len(_places(run, _encoder(path)[2]))])
+                place += 1
     return count
 
 
@@ -129,31 +155,43 @@ def _slots(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return slots, np.bincount(slots, counts, room + 1), within
 
 
-def _train(weights: np.ndarray, slots: np.ndarray, rate: float, seed: int):
-    """Weights after training on the windows of one group, times their number, in whole steps of 2**-24."""
+def _train(weights: np.ndarray, slots: np.ndarray, end: int, rate: float, seed: int):
+    """Weights after training on all windows of one group, and a one, times the number
+    of windows, in whole steps of 2**-24."""
     def train(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(sorted(table["windows"].to_pylist())), np.int32).reshape(-1, 2 * attention.SPAN + 1)
-        trained = attention.train(weights, np.where(rows < 0, -1, slots[rows]), rate, seed)
+        found = []
+        for run in table.sort_by("place")["run"]:
+            rows = run_windows(np.frombuffer(run.as_py(), np.int32), end)
+            found.append(np.where(rows < 0, -1, slots[rows]).astype(np.int16))
+        rows = np.concatenate(found)
+        trained = np.append(attention.train(weights, rows, rate, seed), np.float32(1))
         return pa.table({"weights": pa.array([np.rint(trained * 2.0 ** 24).astype(np.int64) * len(rows)], pa.list_(pa.int64()))})
     return train
 
 
+def passes(windows: int) -> int:
+    """How many of the ``ROUNDS`` train on each window, at least one."""
+    return min(ROUNDS, max(1, round(LEAST / max(windows, 1))))
+
+
 def _fit(counted: DataFrame, path: str) -> PieceModel:
-    """Train on all windows of ``counted``.  Sums are whole numbers, so a task that runs again changes nothing."""
-    counts = np.zeros(_encoder(path)[2] + 1, np.int64)
-    pieces = counted.select(F.explode(F.arrays_zip("pieces", "piece_counts")).alias("p")).groupBy("p.pieces").agg(F.sum("p.piece_counts"))
-    for piece, n in pieces.collect():
+    """Train on all texts to learn from.  Sums are whole numbers, so a task that runs again changes nothing."""
+    end = _encoder(path)[2]
+    counts = np.zeros(end + 1, np.int64)
+    for piece, n in counted.where("piece is not null").groupBy("piece").agg(F.sum("learned")).collect():
         counts[piece] = n
     slots, shares, within = _slots(counts)
     weights, total = attention.fresh(shares), counted.agg(F.sum("n_windows")).first()[0] or 0
-    groups = -(-total // SHARE)
+    times = passes(total)
+    groups = max(1, -(-total * times // (ROUNDS * SHARE)))
+    runs = counted.where("run is not null").select("run", "place", F.pmod(F.xxhash64("place"), F.lit(groups)).alias("trainer"))
     for at in range(ROUNDS if total else 0):
-        trained = (counted.where("n_windows > 0").select("windows", F.pmod(F.xxhash64("windows"), F.lit(groups)).alias("trainer"))
-                   .groupBy("trainer").applyInArrow(_train(weights, slots, RATE / 2 ** at, at), "weights array<bigint>"))
-        mean = trained.select(F.posexplode("weights").alias("at", "w")).groupBy("at").agg(
-            (F.sum(F.col("w").cast("decimal(38,0)")).cast("double") / F.lit(total * 2.0 ** 24)).alias("w")).toArrow()
-        weights = weights.copy()
-        weights[np.asarray(mean["at"])] = np.asarray(mean["w"])
+        turn = runs.where(F.pmod(F.col("place") + at, F.lit(ROUNDS)) < times)
+        trained = turn.groupBy("trainer").applyInArrow(_train(weights, slots, end, RATE / 2 ** at, at), "weights array<bigint>")
+        sums = trained.select(F.posexplode("weights").alias("at", "w")).groupBy("at").agg(
+            F.sum(F.col("w").cast("decimal(38,0)")).cast("double").alias("w")).orderBy("at").toArrow()["w"].to_numpy()
+        if len(sums):
+            weights = (sums[:-1] / sums[-1]).astype(np.float32)
     return PieceModel(weights, slots, within)
 
 
@@ -209,12 +247,9 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text", piece
     """
     path = pieces or default_pieces()
     texts = docs.select(F.col(text_col).alias("text"), F.coalesce(~held_out, F.lit(False)).alias("learn"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    every = max(1, math.floor(1 / (1 / EVERY + LEAST * attention.SPAN * 2.5 / max(size, 1))))
-    counted = stored(texts.mapInArrow(_count(path, every), _COUNTS), "slice-counts")
-    words = stored(counted.select(F.explode(F.arrays_zip("words", "found", "learned")).alias("w")).groupBy(F.col("w.words").alias("word")).agg(
-        F.sum("w.found").alias("found"), F.sum("w.learned").alias("learned")), "word-counts")
-    ends = counted.agg(F.sum("texts")).first()[0] or 0
+    counted = stored(texts.mapInArrow(_count(path), _COUNTS), "slice-counts")
+    words = stored(counted.where("word is not null").groupBy("word").agg(F.sum("found").alias("found"), F.sum("learned").alias("learned")), "word-counts")
+    ends = counted.where(F.col("piece") == _encoder(path)[2]).agg(F.sum("learned")).first()[0] or 0
     tokens, distinct = words.agg(F.coalesce(F.sum("learned"), F.lit(0)) + ends, F.count_if(F.col("learned") > 0) + int(ends > 0)).first()
 
     added = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double", "_rare": "array<binary>"}
