@@ -217,6 +217,21 @@ def test_large_files_are_read_like_small_ones(spark, scratch_dir, monkeypatch):
     assert ("2021/01/a.csv", 'O "1"', "C1", "1/2/2021", "5") in small[0]
 
 
+def test_a_stream_gives_small_files_whole_and_large_ones_by_path(spark, scratch_dir, monkeypatch):
+    from tidewater.sources import order_files
+    root, when = f"{scratch_dir}/landing", dt.datetime(2021, 1, 3)
+    land(root, "2021/a.csv", "order_id,customer_id,purchase_date,amount\nO1,C1,1/2/2021,5\n\nO2,,,\n", when)
+    land(root, "2021/b[1].csv", "order_id,customer_id,purchase_date,amount\n" + "O4,C1,1/2/2021,7\n" * 50, when)
+    land(root, "2022/empty.csv", "", when)
+    monkeypatch.setattr(order_files, "WHOLE_BYTES", 200)
+    seen = []
+
+    def take(batch, _):
+        seen.append((batch.count(), sorted(map(tuple, order_files.landed_orders(batch, root).collect()), key=repr)))
+    order_files.order_file_stream(spark, root).writeStream.foreachBatch(take).option("checkpointLocation", f"{scratch_dir}/ckpt").trigger(availableNow=True).start().awaitTermination()
+    assert seen == [(3, sorted(map(tuple, read_order_files(spark, root).collect()), key=repr))] and len(seen[0][1]) == 52
+
+
 def test_value_conflicts_parse_the_feed_once(spark):
     from tidewater.plans.customer_reports import value_conflicts
     when = dt.datetime(2021, 1, 2)
