@@ -153,3 +153,12 @@ def test_spread_and_broadcast_bounds(spark):
     many = spark.range(100).repartition(6)
     assert spread(many, 4).rdd.getNumPartitions() == 6
     assert fits_broadcast(one, 100) and not fits_broadcast(one, 99)
+
+
+def test_merge_turns_rise_in_landing_order_of_accepted_files(spark):
+    from tidewater.plans.orders import merge_turns
+    times = [dt.datetime(2021, 1, 3), dt.datetime(2021, 1, 2), dt.datetime(2021, 1, 2), dt.datetime(2021, 1, 1)]
+    checks = spark.createDataFrame([(f"f{i}.csv", when, i != 3) for i, when in enumerate(times)],
+                                   "feed_file string, landed_at timestamp_ntz, accepted boolean").repartition(4)
+    found = sorted(merge_turns(checks).collect(), key=lambda row: row.turn)
+    assert [row.feed_file for row in found] == ["f1.csv", "f2.csv", "f0.csv"] and len({row.turn for row in found}) == 3
