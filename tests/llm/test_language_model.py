@@ -102,3 +102,10 @@ def test_nothing_to_learn_from(documents):
     row = score_texts(documents([(1, "a b")]), F.lit(True)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert row.base_score == pytest.approx(0) and row.score < 0
+
+
+def test_scoring_takes_little_memory(peak_memory):
+    path = language_model.default_pieces()
+    slots, shares, within = language_model._slots(np.ones(language_model._encoder(path)[2] + 1))
+    frequent = pa.table({"word": pa.array([b"a"]), "learned": [1]})
+    assert peak_memory(language_model._score(path, language_model.PieceModel(attention.fresh(shares), slots, within), frequent)) < 45

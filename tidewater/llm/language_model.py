@@ -34,8 +34,10 @@ from tidewater.sources.tables import read_table
 PIECES_FILE = "byte_bpe_50k.tiktoken"
 #: Words, and parts of long ones, are split into pieces by themselves.
 _PATTERN = r" ?[^ ]{1,64}| "
-#: Text bytes handled at once.
+#: Text bytes counted at once: each slice stores every word it has.
 SLICE_BYTES = 4_000_000
+#: Text bytes scored at once; nothing is stored by slice there, so they can be fewer and take less memory.
+SCORED_BYTES = 1_000_000
 #: Words known to every task: the most frequent ones of up to LETTERS bytes.
 FREQUENT, LETTERS = 200_000, 40
 #: Every window is trained on once; a small corpus again, up to once a round, until LEAST windows were.
@@ -72,8 +74,9 @@ class _Slice:
         split = [(text or b"").lower().split() for text in texts]
         self.sizes = np.array([len(words) for words in split], np.int64)
         coded = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
+        del split  # An object per word, which nothing needs any more.
         self.distinct, self.words = coded.dictionary, np.asarray(coded.indices)
-        spelled = np.array(encoder.encode_ordinary(b"".join(chain.from_iterable((b" ", w) for w in self.distinct.to_pylist())).decode(errors="replace")), np.int64)
+        spelled = encoder.encode_to_numpy(b"".join(chain.from_iterable((b" ", w) for w in self.distinct.to_pylist())).decode(errors="replace")).astype(np.int32)
         first = np.append(np.flatnonzero(starts[spelled]), len(spelled))
         size = np.diff(first)[self.words]
         ends = np.cumsum(size)
@@ -210,7 +213,7 @@ def _score(path: str, model: PieceModel, frequent: pa.Table):
     known, learned = frequent["word"].combine_chunks(), np.append(np.asarray(frequent["learned"], np.int64), 0)
 
     def score(batches):
-        for part, texts in text_slices(batches, "_text", SLICE_BYTES):
+        for part, texts in text_slices(batches, "_text", SCORED_BYTES):
             s = _Slice(texts, path)
             logs = attention.log_probabilities(model.weights, model.slots[s.pieces], s.begins).astype(np.float64)
             predicted = np.ones(len(s.pieces), bool)
