@@ -6,6 +6,7 @@ import random
 
 from sentencepiece import SentencePieceProcessor
 
+from tidewater.llm import pieces
 from tidewater.llm.pieces import decode, default_model, encode
 
 
@@ -28,3 +29,9 @@ def test_empty_table_and_clashing_columns(spark, documents):
     assert encode(documents([])).count() == 0
     clash = documents([(1, "a b")]).selectExpr("*", "'x' as piece_ids", "'y' as decoded")
     assert decode(encode(clash)).first().decoded == "a b"
+
+
+def test_a_task_takes_little_memory(monkeypatch, peak_memory):
+    model = pieces.PieceModel(default_model())
+    monkeypatch.setattr(pieces, "PieceModel", lambda path: model)
+    assert peak_memory(pieces._encode(default_model(), True)) < 25

@@ -26,6 +26,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words longer than this are merged one by one with a heap, in n log n steps.
 LONG_WORD = 64
+#: Text bytes encoded at once, which bounds the memory of a task.
+SLICE_BYTES = 1_000_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -132,7 +134,9 @@ def _merge_words(model: PieceModel, ids: np.ndarray, word: np.ndarray) -> tuple[
 def encode_texts(model: PieceModel, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, and where each text's begin."""
     words = [re.findall(" +[^ ]*", " " + text.decode().replace(SPACE, " ")) if text else [] for text in texts]
+    sizes = [len(w) for w in words]
     coded = pa.array(chain.from_iterable(words), pa.large_string()).dictionary_encode()
+    del words  # An object per word, which nothing needs any more.
     distinct = [w.replace(" ", SPACE) for w in coded.dictionary.to_pylist()]
     lengths = np.array([len(w) for w in distinct], np.int64)
     letters = np.frombuffer("".join(distinct).encode("utf-32-le"), np.uint32)
@@ -160,14 +164,14 @@ def encode_texts(model: PieceModel, texts: list[bytes | None]) -> tuple[np.ndarr
     used = np.asarray(coded.indices)
     ends = np.cumsum(size[used])
     flat = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin[used] - (ends - size[used]), size[used])
-    begins = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum([len(w) for w in words], dtype=np.int64)))]
+    begins = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))]
     return pieces[flat].astype(np.int32), begins
 
 
 def _encode(path: str, ids: bool):
     def encode(batches):
         model = PieceModel(path)
-        for piece, texts in text_slices(batches, "_text", 2_000_000):
+        for piece, texts in text_slices(batches, "_text", SLICE_BYTES):
             found, begins = encode_texts(model, texts)
             out = piece.drop_columns(["_text"]).append_column("n_pieces", pa.array(np.diff(begins), pa.int64()))
             if ids:
